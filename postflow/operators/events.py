@@ -51,18 +51,35 @@ def sessions(records: DataFrame, key: str = "unique_id", gap_us: int = 1_800_000
     across bucket edges are merged by a gaps-and-islands pass over the much
     smaller set of bucket sessions.
     """
+    return merge_sessions(partial_sessions(records, key, gap_us, bucket_us), key)
+
+
+def merge_sessions(partial: DataFrame, key: str = "unique_id") -> DataFrame:
+    """Merge partial sessions (``key, session_start, end_us, records``) that overlap or touch.
+
+    A partial session joins the previous one when it starts before the largest
+    end seen so far for its key. Works across day buckets and across partial
+    sessions computed in different micro-batches, late ones included.
+    """
+    start = F.unix_micros("session_start")
+    w = Window.partitionBy(key).orderBy(start, "end_us")
+    prev_end = F.max("end_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = partial.withColumn("_new", F.when(prev_end.isNull() | (start >= prev_end), 1).otherwise(0))
+    flagged = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = flagged.groupBy(key, "_sid").agg(
+        F.min("session_start").alias("session_start"), F.max("end_us").alias("end_us"), F.sum("records").alias("records")
+    )
+    return merged.select(key, "session_start", F.timestamp_micros("end_us").alias("session_end"), F.col("records").cast("bigint"))
+
+
+def partial_sessions(records: DataFrame, key: str = "unique_id", gap_us: int = 1_800_000_000, bucket_us: int = DAY_US) -> DataFrame:
+    """Sessions of one slice of records (``key, session_start, end_us, records``), to be merged later."""
     us = F.unix_micros("timestamp")
     eligible = records.filter(F.col(key).isNotNull() & (F.col(key) != "")).select(key, "timestamp", F.floor(us / bucket_us).alias("_bucket"))
-    gap = f"{int(gap_us)} microseconds"
-    phase1 = eligible.groupBy(key, "_bucket", F.session_window("timestamp", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    phase1 = eligible.groupBy(key, "_bucket", F.session_window("timestamp", f"{int(gap_us)} microseconds").alias("s")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("session_start"), F.max("timestamp").alias("last")
     )
-    ends = phase1.select(key, "first", "last", "n", (F.unix_micros("last") + F.lit(int(gap_us))).alias("_end"), F.unix_micros("first").alias("_start"))
-    w = Window.partitionBy(key).orderBy("_start")
-    flagged = ends.withColumn("_new", F.when(F.col("_start") >= F.lag("_end").over(w), 1).otherwise(0))
-    flagged = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = flagged.groupBy(key, "_sid").agg(F.min("first").alias("session_start"), F.max("_end").alias("_end"), F.sum("n").alias("records"))
-    return merged.select(key, "session_start", F.timestamp_micros("_end").alias("session_end"), F.col("records").cast("bigint"))
+    return phase1.select(key, "session_start", (F.unix_micros("last") + F.lit(int(gap_us))).alias("end_us"), "records")
 
 
 def category_windows(records: DataFrame, width: str = "1 hour") -> DataFrame:

@@ -88,3 +88,77 @@ def clean_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clean_blanks_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned batch rows with blanks turned into NULL before duplicates are removed: no repeats."""
     return C.clean(landing(spark, sf_dir).select(*RECORD_FIELDS), BATCH_LAYOUT, blanks_first=True)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+PLACEHOLDERS_TO_NULL_SQL = """
+SELECT index,
+       nullif(title, 'No Title Data Available') AS title,
+       nullif(description, 'No description available Story format') AS description,
+       nullif(follower_count, 'User Info Error') AS follower_count,
+       nullif(image_src, 'Image src error') AS image_src,
+       nullif(tag_list, 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e') AS tag_list
+FROM pin_rows
+"""
+
+SAVE_PREFIX_REMOVED_SQL = "SELECT index, replace(save_location, 'Local save in ', '') AS save_location FROM pin_rows"
+
+SUFFIXES_EXPANDED_SQL = (
+    "SELECT index, replace(replace(follower_count, 'M', '000000'), 'k', '000') AS follower_count FROM pin_rows"
+)
+
+LENIENT_FOLLOWER_COUNT_SQL = r"""
+WITH s AS (
+  SELECT index,
+         regexp_replace(replace(replace(nullif(follower_count, 'User Info Error'), 'M', '000000'), 'k', '000'),
+                        '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s
+  FROM pin_rows
+)
+SELECT index,
+       CASE WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]*)?')
+                 THEN TRY_CAST(regexp_extract(s, '^([+-]?[0-9]+)', 1) AS INTEGER)
+            WHEN regexp_full_match(s, '[+-]?\.[0-9]*') THEN 0
+       END AS follower_count
+FROM s
+"""
+
+EXACT_FOLLOWER_COUNT_SQL = r"""
+WITH s AS (
+  SELECT index,
+         regexp_replace(nullif(follower_count, 'User Info Error'), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s
+  FROM pin_rows
+), parts AS (
+  SELECT index, s,
+         regexp_extract(s, '^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)$', 1) AS sign,
+         regexp_extract(s, '^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)$', 2) AS whole,
+         regexp_extract(s, '^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)$', 3) AS frac,
+         CASE regexp_extract(s, '^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)$', 4) WHEN 'M' THEN 6 WHEN 'k' THEN 3 ELSE 0 END AS shift
+  FROM s
+)
+SELECT index,
+       CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[kM]?')
+            THEN TRY_CAST(sign || coalesce(nullif(whole || rpad(left(frac, shift), shift, '0'), ''), '0') AS BIGINT)
+       END AS follower_count
+FROM parts
+"""
+
+BLANKS_TO_NULL_SQL = """
+SELECT index, nullif(category, '') AS category, nullif(unique_id, '') AS unique_id, nullif(title, '') AS title,
+       nullif(description, '') AS description, nullif(follower_count, '') AS follower_count,
+       nullif(tag_list, '') AS tag_list, nullif(is_image_or_video, '') AS is_image_or_video,
+       nullif(image_src, '') AS image_src, downloaded, nullif(save_location, '') AS save_location
+FROM pin_rows
+"""
+
+BATCH_LAYOUT_SQL = """
+SELECT index, category, description, downloaded, follower_count, image_src, is_image_or_video, save_location,
+       tag_list, title, unique_id
+FROM pin_rows
+"""
+
+STREAM_LAYOUT_SQL = """
+SELECT index, unique_id, category, title, description, tag_list, downloaded, follower_count, is_image_or_video,
+       image_src, save_location
+FROM pin_rows
+"""

@@ -129,3 +129,54 @@ def serving_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 __all__ = ["collapse"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+SERVING_ROWS_SQL = """
+SELECT index, category, description, downloaded, follower_count, image_src, is_image_or_video, save_location,
+       tag_list, title, unique_id
+FROM pin_serving
+"""
+
+CATEGORY_PROFILE_SQL = """
+SELECT category, count(*) AS rows, count(DISTINCT unique_id) AS pins,
+       count(*) FILTER (WHERE follower_count IS NULL) AS null_followers,
+       CAST(sum(follower_count) AS BIGINT) AS followers_sum,
+       count(*) FILTER (WHERE downloaded = 1) AS downloaded,
+       count(*) FILTER (WHERE is_image_or_video = 'video') AS videos
+FROM pin_serving GROUP BY category
+"""
+
+TOP_FOLLOWED_PER_CATEGORY_SQL = """
+SELECT category, rank::INTEGER AS rank, unique_id, index, follower_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY category
+                               ORDER BY follower_count DESC, unique_id ASC NULLS LAST, index ASC NULLS LAST) AS rank
+  FROM pin_serving WHERE category IS NOT NULL AND follower_count IS NOT NULL
+) WHERE rank <= 10
+"""
+
+TAG_COUNTS_SQL = """
+SELECT category, tag, count(*) AS posts FROM (
+  SELECT category, unnest(list_distinct(list_filter(string_split(tag_list, ','), lambda t: t <> ''))) AS tag
+  FROM pin_serving WHERE tag_list IS NOT NULL
+) GROUP BY category, tag
+"""
+
+ID_RECONCILIATION_SQL = """
+WITH s AS (SELECT DISTINCT unique_id FROM pin_rows WHERE unique_id IS NOT NULL AND unique_id <> ''),
+     v AS (SELECT DISTINCT unique_id FROM pin_serving WHERE unique_id IS NOT NULL AND unique_id <> '')
+SELECT coalesce(s.unique_id, v.unique_id) AS unique_id,
+       CASE WHEN v.unique_id IS NULL THEN 'missing_in_serving' ELSE 'not_in_source' END AS status
+FROM s FULL OUTER JOIN v ON s.unique_id = v.unique_id
+WHERE s.unique_id IS NULL OR v.unique_id IS NULL
+"""
+
+SNAPSHOT_LATEST_INDEX_SQL = """
+SELECT index, category, description, downloaded, follower_count, image_src, is_image_or_video, save_location,
+       tag_list, title, unique_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY index DESC) AS rn
+  FROM pin_rows WHERE unique_id IS NOT NULL
+) WHERE rn = 1
+"""

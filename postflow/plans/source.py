@@ -103,3 +103,66 @@ def jdbc_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 __all__ = ["BATCH_LAYOUT", "SOURCE_COLUMNS"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+SOURCE_ROWS_SQL = """
+SELECT index, category, unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       downloaded, save_location
+FROM pin_rows
+"""
+
+FIRST_ROW_BY_INDEX_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY index) - 1 AS position, index, category, unique_id, title, description,
+         follower_count, tag_list, is_image_or_video, image_src, downloaded, save_location
+  FROM pin_rows
+) WHERE position = 0
+"""
+
+SEEDED_POSITION_DRAWS_SQL = """
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY index) - 1 AS position, * FROM pin_rows
+), draws AS (
+  SELECT i AS draw, CAST(('0x' || left(md5('100:' || CAST(i AS VARCHAR)), 15))::UBIGINT % 11001 AS BIGINT) AS position
+  FROM range(1000) t(i)
+)
+SELECT d.draw, d.position, r.index, r.category, r.unique_id, r.title, r.description, r.follower_count, r.tag_list,
+       r.is_image_or_video, r.image_src, r.downloaded, r.save_location
+FROM draws d JOIN ranked r USING (position)
+"""
+
+FIRST_20_ROWS_SQL = """
+SELECT index, category, unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       downloaded, save_location
+FROM pin_rows ORDER BY index LIMIT 20
+"""
+
+COLUMN_QUALITY_SQL = r"""
+WITH t AS (SELECT * FROM pin_rows)
+SELECT 'category' AS column_name, count(*) FILTER (WHERE category IS NULL) AS nulls, count(*) FILTER (WHERE category = '') AS blanks, 0::BIGINT AS placeholders, count(*) FILTER (WHERE regexp_matches(category, '^[ \t\n\r]|[ \t\n\r]$')) AS padded FROM t
+UNION ALL SELECT 'index', count(*) FILTER (WHERE index IS NULL), 0, 0, 0 FROM t
+UNION ALL SELECT 'unique_id', count(*) FILTER (WHERE unique_id IS NULL), count(*) FILTER (WHERE unique_id = ''), 0, count(*) FILTER (WHERE regexp_matches(unique_id, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'title', count(*) FILTER (WHERE title IS NULL), count(*) FILTER (WHERE title = ''), count(*) FILTER (WHERE title = 'No Title Data Available'), count(*) FILTER (WHERE regexp_matches(title, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'description', count(*) FILTER (WHERE description IS NULL), count(*) FILTER (WHERE description = ''), count(*) FILTER (WHERE description = 'No description available Story format'), count(*) FILTER (WHERE regexp_matches(description, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'follower_count', count(*) FILTER (WHERE follower_count IS NULL), count(*) FILTER (WHERE follower_count = ''), count(*) FILTER (WHERE follower_count = 'User Info Error'), count(*) FILTER (WHERE regexp_matches(follower_count, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'tag_list', count(*) FILTER (WHERE tag_list IS NULL), count(*) FILTER (WHERE tag_list = ''), count(*) FILTER (WHERE tag_list = 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e'), count(*) FILTER (WHERE regexp_matches(tag_list, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'is_image_or_video', count(*) FILTER (WHERE is_image_or_video IS NULL), count(*) FILTER (WHERE is_image_or_video = ''), 0, count(*) FILTER (WHERE regexp_matches(is_image_or_video, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'image_src', count(*) FILTER (WHERE image_src IS NULL), count(*) FILTER (WHERE image_src = ''), count(*) FILTER (WHERE image_src = 'Image src error'), count(*) FILTER (WHERE regexp_matches(image_src, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+UNION ALL SELECT 'downloaded', count(*) FILTER (WHERE downloaded IS NULL), 0, 0, 0 FROM t
+UNION ALL SELECT 'save_location', count(*) FILTER (WHERE save_location IS NULL), count(*) FILTER (WHERE save_location = ''), 0, count(*) FILTER (WHERE regexp_matches(save_location, '^[ \t\n\r]|[ \t\n\r]$')) FROM t
+"""
+
+DUPLICATE_POSTS_SQL = """
+WITH versions AS (
+  SELECT unique_id, count(*) AS n FROM (
+    SELECT DISTINCT unique_id, category, title, description, follower_count, tag_list, is_image_or_video,
+           image_src, downloaded, save_location
+    FROM pin_rows WHERE unique_id IS NOT NULL
+  ) GROUP BY unique_id
+)
+SELECT p.unique_id, count(*)::BIGINT AS rows, list_sort(list(p.index)) AS indexes, any_value(v.n)::BIGINT AS versions
+FROM pin_rows p JOIN versions v USING (unique_id)
+GROUP BY p.unique_id HAVING count(*) >= 2
+"""

@@ -96,3 +96,63 @@ def topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 __all__ = ["LANDING_OBJECT_SCHEMA"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, partition, committed_offset, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                               ORDER BY committed_at DESC, committed_offset ASC) AS rn
+  FROM offset_commits
+) WHERE rn = 1
+"""
+
+BACKWARD_COMMITS_SQL = """
+SELECT group_id, topic, partition, committed_at, from_offset, committed_offset AS to_offset FROM (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                        ORDER BY committed_at, committed_offset) AS from_offset
+  FROM (SELECT DISTINCT * FROM offset_commits)
+) WHERE committed_offset < from_offset
+"""
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT group_id, topic, partition, committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                 ORDER BY committed_at DESC, committed_offset ASC) AS rn
+    FROM offset_commits WHERE topic = 'pin_posts'
+  ) WHERE rn = 1
+), groups AS (SELECT DISTINCT group_id, topic FROM offset_commits WHERE topic = 'pin_posts'),
+ends AS (SELECT topic, partition, max("offset") + 1 AS log_end FROM pin_messages WHERE topic = 'pin_posts' GROUP BY ALL)
+SELECT g.group_id, e.partition, coalesce(l.committed_offset, 0)::BIGINT AS position, e.log_end::BIGINT AS log_end,
+       (e.log_end - coalesce(l.committed_offset, 0))::BIGINT AS lag
+FROM groups g JOIN ends e USING (topic)
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l.partition = e.partition
+"""
+
+_ARCHIVER_CANDIDATES = """
+WITH pos AS (
+  SELECT topic, partition, committed_offset AS start FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                 ORDER BY committed_at DESC, committed_offset ASC) AS rn
+    FROM offset_commits WHERE group_id = 'archiver'
+  ) WHERE rn = 1
+), taken AS (
+  SELECT m.key, m.value, m.topic, m.partition, m."offset", m.timestamp, m.timestampType
+  FROM pin_messages m LEFT JOIN pos p ON p.topic = m.topic AND p.partition = m.partition
+  WHERE m.value IS NOT NULL AND m."offset" >= coalesce(p.start, 0)
+  ORDER BY m.partition, m."offset" LIMIT 202
+)
+"""
+
+NEXT_202_MESSAGES_SQL = _ARCHIVER_CANDIDATES + "SELECT * FROM taken"
+
+NUMBERED_OBJECT_KEYS_SQL = _ARCHIVER_CANDIDATES + """
+SELECT (row_number() OVER (ORDER BY partition, "offset") - 1)::INTEGER AS seq,
+       'api_data/' || CAST(row_number() OVER (ORDER BY partition, "offset") - 1 AS VARCHAR) || '.json' AS object_key,
+       partition, "offset"
+FROM taken
+"""
+
+
