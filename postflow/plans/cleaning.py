@@ -10,7 +10,7 @@ from postflow.operators import cleaning as C
 from postflow.operators.landing import landing_records
 from postflow.operators.messages import decode
 from postflow.schema import BATCH_LAYOUT, PLACEHOLDERS, RECORD_FIELDS, STREAM_LAYOUT
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_spread, read_table
 
 
 def _rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def _rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decoded topic records: partition, offset, element and the 11 fields."""
-    return decode(read_table(spark, sf_dir, "pin_messages"))
+    return decode(read_spread(spark, sf_dir, "pin_messages"))
 
 
 def null_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landing records read from the archived objects."""
-    return landing_records(read_table(spark, sf_dir, "landed_objects"))
+    return landing_records(read_spread(spark, sf_dir, "landed_objects"))
 
 
 def clean_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.operators.events import cleaned_records, version_history
 from postflow.operators.messages import with_records
 from postflow.schema import RECORD_FIELDS
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_spread, read_table
 
 
 def timed_records(messages: DataFrame) -> DataFrame:
@@ -19,4 +19,4 @@ def timed_records(messages: DataFrame) -> DataFrame:
 
 def pin_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct cleaned version of each post, numbered by first appearance."""
-    return version_history(cleaned_records(timed_records(read_table(spark, sf_dir, "pin_messages"))))
+    return version_history(cleaned_records(timed_records(read_spread(spark, sf_dir, "pin_messages"))))

@@ -13,7 +13,7 @@ from postflow.schema import RECORD_FIELDS
 from postflow.session import table_path, work_dir
 from postflow.sinks.tables import append_table
 from postflow.sinks.topic import write_topic
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_spread, read_table
 
 
 def ingest_draws(draws: DataFrame, topic_dir: str, quarantine_dir: str, topic: str = "pin_posts") -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_source_posts(spark: SparkSession, sf_dir: str, n: int = 1000, seed: i
 
 def judged_requests(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The request log, identical rows counted once, split into accepted and rejected bodies."""
-    requests = read_table(spark, sf_dir, "post_requests").distinct()
+    requests = read_spread(spark, sf_dir, "post_requests").distinct()
     return validate(requests, column="body", keep=("request_id",), check_utf8=False)
 
 

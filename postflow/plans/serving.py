@@ -14,7 +14,7 @@ from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS
 from postflow.session import work_dir
 from postflow.sinks.preview import preview
 from postflow.sinks.tables import latest_per_key as collapse, read_latest, upsert, write_snapshot, write_version
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_spread, read_table
 
 
 def _serving(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def batch_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     serving = work_dir(spark, "serving")
     write_version(_serving(spark, sf_dir), serving)
-    new_rows = refreshed_rows(read_table(spark, sf_dir, "landed_objects"))
+    new_rows = refreshed_rows(read_spread(spark, sf_dir, "landed_objects"))
     preview(new_rows, 20)
     write_snapshot(new_rows, serving)
     read_latest(spark, serving).createOrReplaceTempView("serving_after_refresh")
@@ -95,7 +95,7 @@ def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a refresh into the serving table by post id without truncating it."""
     serving = work_dir(spark, "serving-upsert")
     write_version(_serving(spark, sf_dir), serving)
-    new_rows = refreshed_rows(read_table(spark, sf_dir, "landed_objects"))
+    new_rows = refreshed_rows(read_spread(spark, sf_dir, "landed_objects"))
     current = read_latest(spark, serving)
     write_version(upsert(current, new_rows, ["unique_id"]), serving)
     return read_latest(spark, serving).select(*BATCH_LAYOUT)
@@ -103,7 +103,7 @@ def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest cleaned version per post on the topic, with the message it came from."""
-    msgs = read_table(spark, sf_dir, "pin_messages")
+    msgs = read_spread(spark, sf_dir, "pin_messages")
     recs = with_records(msgs).select("timestamp", "partition", "offset", F.posexplode("records").alias("element", "r"))
     recs = recs.select("timestamp", "partition", "offset", "element", *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
     return latest_per_key(cleaned_records(recs))

@@ -47,18 +47,28 @@ def read_topic(
     stream: bool = False,
     options: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Read the topic as a batch or streaming DataFrame with the seven broker columns."""
+    """Read the topic as a batch or streaming DataFrame with the seven broker columns.
+
+    ``min_partitions`` asks for at least that many tasks per micro-batch:
+    Kafka splits large topic partitions itself (``minPartitions``); the
+    stand-in spreads each micro-batch round-robin.
+    """
     if is_kafka(options):
         reader = spark.readStream if stream else spark.read
-        return reader.format("kafka").options(**options).load()
+        opts = dict(options)
+        if min_partitions:
+            opts.setdefault("minPartitions", str(min_partitions))
+        return reader.format("kafka").options(**opts).load()
     if location is None:
         raise ValueError("a topic location or Kafka options are required")
     if stream:
         reader = spark.readStream.schema(BROKER_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(_stand_in_path(location, stream=True))
+        df = reader.parquet(_stand_in_path(location, stream=True))
+        return df.repartition(min_partitions) if min_partitions else df
     return spark.read.schema(BROKER_SCHEMA).parquet(location)
 
 

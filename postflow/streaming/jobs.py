@@ -20,8 +20,9 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def topic_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None, options=None) -> DataFrame:
-    """The topic as a streaming DataFrame from its earliest message."""
-    return read_topic(spark, topic, stream=True, options=options, max_files_per_trigger=max_files_per_trigger)
+    """The topic as a streaming DataFrame from its earliest message, spread over every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return read_topic(spark, topic, stream=True, options=options, max_files_per_trigger=max_files_per_trigger, min_partitions=cores)
 
 
 def stream_records(messages: DataFrame) -> DataFrame:
