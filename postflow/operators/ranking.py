@@ -24,7 +24,7 @@ def rank_rows(df: DataFrame, order_by: str | None, partitions: int | None = None
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if order_by is not None:
         df = df.repartitionByRange(n, F.col(order_by)).sortWithinPartitions(order_by)
     numbered = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
@@ -34,5 +34,4 @@ def rank_rows(df: DataFrame, order_by: str | None, partitions: int | None = None
     bases = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS)
     out = numbered.join(F.broadcast(bases), "_pid").withColumn(name, (F.col("_base") + local).cast("bigint"))
-    drop = ["_pid", "_mid", "_base"] + (["_order"] if "_order" in df.columns and order_by == "_order" else [])
-    return out.drop(*drop)
+    return out.drop("_pid", "_mid", "_base")

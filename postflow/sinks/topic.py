@@ -26,7 +26,7 @@ def write_topic(
 
     With Kafka options the rows go to Kafka, which assigns partitions and
     offsets. The stand-in appends Parquet files to ``location``: messages are
-    spread over ``partitions`` by a hash of their position and numbered after the
+    spread round-robin over ``partitions`` by position and numbered after the
     partition's current end, with the time of the write as create time.
     """
     payload = F.col(value).cast("binary")
@@ -38,27 +38,35 @@ def write_topic(
     if location is None:
         raise ValueError("a topic location or Kafka options are required")
     spark = df.sparkSession
-    try:
-        existing = spark.read.schema(BROKER_SCHEMA).parquet(location)
-        ends = {r["partition"]: r["end"] for r in existing.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
-    except Exception as exc:  # a topic folder that does not exist yet is empty
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        ends = {}
     order = F.col(order_by) if isinstance(order_by, str) else order_by
-    ranked = rank_rows(df.select(payload.alias("value"), *( [order.alias("_order")] if order is not None else [])), "_order" if order is not None else None)
-    part = (F.col("position") % F.lit(partitions)).cast("int") if partitions > 1 else F.lit(0)
-    base = F.lit(0).cast("bigint")
-    for p, end in ends.items():
-        base = F.when(part == F.lit(p), F.lit(int(end))).otherwise(base)
-    per_part = (F.col("position") / F.lit(partitions)).cast("bigint") if partitions > 1 else F.col("position")
-    out = ranked.select(
+    source = df.select(payload.alias("value"), *([order.alias("_order")] if order is not None else []))
+    ranked = rank_rows(source, "_order" if order is not None else None)
+    n = F.lit(int(partitions))
+    numbered = ranked.select(
+        "value",
+        (F.col("position") % n).cast("int").alias("partition"),
+        (F.col("position") / n).cast("bigint").alias("_rel"),
+    )
+    if path_exists(spark, location):
+        # Continue each partition after its current end (one small row per partition).
+        ends = spark.read.schema(BROKER_SCHEMA).parquet(location).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+        numbered = numbered.join(F.broadcast(ends), "partition", "left")
+    else:
+        numbered = numbered.withColumn("_end", F.lit(None).cast("bigint"))
+    out = numbered.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value"),
         F.lit(topic).alias("topic"),
-        part.alias("partition"),
-        (base + per_part).alias("offset"),
+        "partition",
+        (F.coalesce(F.col("_end"), F.lit(0)) + F.col("_rel")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     out.select(*BROKER_COLUMNS).write.mode("append").parquet(location)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call on the driver)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
