@@ -24,10 +24,10 @@ def lenient_int(c: Column | str, bits: int = 32) -> Column:
     """
     s = strip_space(_col(c))
     target = _INT_TYPES[bits]
-    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)(\.[0-9]*)?\z", 1)
     return (
-        F.when(s.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), whole.try_cast(target))
-        .when(s.rlike(r"^[+-]?\.[0-9]*$"), F.lit(0).cast(target))
+        F.when(s.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?\z"), whole.try_cast(target))
+        .when(s.rlike(r"^[+-]?\.[0-9]*\z"), F.lit(0).cast(target))
         .otherwise(F.lit(None).cast(target))
     )
 
@@ -41,8 +41,8 @@ def exact_count(c: Column | str) -> Column:
     outside the 64-bit range give NULL.
     """
     s = strip_space(_col(c))
-    pattern = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)$"
-    ok = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[kM]?$")
+    pattern = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?([kM]?)\z"
+    ok = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[kM]?\z")
     sign = F.regexp_extract(s, pattern, 1)
     whole = F.regexp_extract(s, pattern, 2)
     frac = F.regexp_extract(s, pattern, 3)

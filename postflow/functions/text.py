@@ -44,4 +44,4 @@ def expand_suffixes(c: Column | str, expansions: Iterable[tuple[str, str]] = SUF
 
 def strip_space(c: Column | str) -> Column:
     """Strip leading and trailing space, tab, newline, CR, form feed and vertical tab."""
-    return F.regexp_replace(_col(c), f"^{_STRIP_CLASS}+|{_STRIP_CLASS}+$", "")
+    return F.regexp_replace(_col(c), f"^{_STRIP_CLASS}+|{_STRIP_CLASS}+\\z", "")

@@ -17,7 +17,7 @@ from postflow.functions.json import let, value_kind
 from postflow.schema import INTEGER_FIELDS, RECORD_FIELDS, STREAM_RECORD, TEXT_FIELDS
 
 RECORDS = T.ArrayType(STREAM_RECORD)
-JSON_SPACE = "^[ \\t\\r\\n]*$"
+JSON_SPACE = "^[ \\t\\r\\n]*\\z"
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -81,7 +81,7 @@ def _integer_ok(value: Column, kind: Column, target: str, bounds: tuple[int, int
     as_int = F.try_variant_get(value, "$", "bigint")
     in_range = F.lit(True) if bounds is None else as_int.between(*bounds)
     text = F.try_variant_get(value, "$", "string")
-    text_ok = text.rlike("^[+-]?[0-9]+$") & text.try_cast(target).isNotNull()
+    text_ok = text.rlike("^[+-]?[0-9]+\\z") & text.try_cast(target).isNotNull()
     return F.coalesce(((kind == "integer") & in_range) | ((kind == "string") & text_ok), F.lit(False))
 
 
