@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from postflow.plans import cleaning, history, ingest, landing, messages, serving
 from tests import brute
 from tests.compare import spark_rows
 
-SCALES = ["sf0.01", "odd"]
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 
 
 def rows_of(df):

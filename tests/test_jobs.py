@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import hashlib
 import json
 import math
@@ -13,7 +14,7 @@ from postflow.plans import cleaning, ingest, landing, messages, serving, source,
 from tests import brute
 from tests.compare import spark_rows
 
-SCALES = ["sf0.01", "odd"]
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 
 
 def rows_of(df):
