@@ -79,14 +79,15 @@ def refreshed_rows(objects: DataFrame) -> DataFrame:
 def batch_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the serving table from the landing zone and read it back with a query.
 
-    Prints the schema and the first 20 cleaned rows, replaces every earlier row
-    of the serving table, and raises on any read or write error.
+    Replaces every earlier row of the serving table with a new version, prints
+    its schema and first 20 rows, and raises on any read or write error.
     """
     serving = work_dir(spark, "serving")
     write_version(_serving(spark, sf_dir), serving)
     new_rows = refreshed_rows(read_spread(spark, sf_dir, "landed_objects"))
-    preview(new_rows, 20)
     write_snapshot(new_rows, serving)
+    # The preview reads the version just written, so the cleaning runs once.
+    preview(read_latest(spark, serving), 20)
     read_latest(spark, serving).createOrReplaceTempView("serving_after_refresh")
     return spark.sql(f"SELECT {', '.join(f'`{c}`' for c in BATCH_LAYOUT)} FROM serving_after_refresh")
 
