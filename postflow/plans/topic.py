@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import profiles as P
 from postflow.operators import sampling as S
+from postflow.operators.landing import archive_coverage as coverage
 from postflow.operators.messages import encode_json
 from postflow.schema import LANDING_OBJECT_SCHEMA
 from postflow.session import table_path, work_dir
@@ -156,3 +157,8 @@ FROM taken
 """
 
 
+
+
+def archive_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per partition: messages with a value, how many have a verbatim copy in the landing zone, how many not."""
+    return coverage(_messages(spark, sf_dir), read_table(spark, sf_dir, "landed_objects"))

@@ -119,3 +119,21 @@ def test_watermarked_distinct_is_a_subset_of_records(spark, folder):
     records = {tuple(r[f] for f in brute.FIELDS) for r in brute.flatten(folder)}
     got = rows_of(streams.stream_distinct_watermark(spark, folder))
     assert set(got) <= records and len(got) > 0
+
+
+def test_archive_coverage(spark, folder):
+    import re
+
+    stored = set()
+    for obj in brute.table(folder, "landed_objects"):
+        key = obj["object_key"]
+        if key.startswith("api_data/") and key.endswith(".json"):
+            stored.update(x for x in re.split(r"\r\n|\r|\n", obj["body"]) if x != "")
+    per = {}
+    for m in brute.table(folder, "pin_messages"):
+        if m["value"] is None:
+            continue
+        n, a = per.get(m["partition"], (0, 0))
+        per[m["partition"]] = (n + 1, a + (m["value"].decode("utf-8", errors="replace") in stored))
+    want = Counter((p, n, a, n - a) for p, (n, a) in per.items())
+    assert rows_of(topic.archive_coverage(spark, folder)) == want
