@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.json import let, value_kind
-from postflow.schema import INTEGER_FIELDS, RECORD_FIELDS, STREAM_RECORD, TEXT_FIELDS
+from postflow.schema import RECORD_FIELDS, STREAM_RECORD
 
 RECORDS = T.ArrayType(STREAM_RECORD)
 JSON_SPACE = "^[ \\t\\r\\n]*\\z"
@@ -223,22 +223,3 @@ def unknown_fields(df: DataFrame, column: str = "value", message_key: Iterable[s
         F.count(F.lit(1)).alias("messages"), F.sum("n").cast("bigint").alias("records")
     )
 
-
-__all__ = [
-    "INTEGER_FIELDS",
-    "TEXT_FIELDS",
-    "decode",
-    "decode_failures",
-    "encode_json",
-    "flatten_records",
-    "is_object",
-    "json_candidates",
-    "json_objects",
-    "object_keys",
-    "payload_text",
-    "unknown_fields",
-    "utf8_text",
-    "validate",
-    "with_records",
-    "yields_object",
-]

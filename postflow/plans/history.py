@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.operators.events import cleaned_records, version_history
 from postflow.operators.messages import with_records
 from postflow.schema import RECORD_FIELDS
-from postflow.sources.tables import read_spread, read_table
+from postflow.sources.tables import read_spread
 
 
 def timed_records(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from postflow.operators.messages import with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS
 from postflow.session import work_dir
 from postflow.sinks.preview import preview
-from postflow.sinks.tables import latest_per_key as collapse, read_latest, upsert, write_snapshot, write_version
+from postflow.sinks.tables import read_latest, upsert, write_snapshot, write_version
 from postflow.sources.tables import read_spread, read_table
 
 
@@ -129,8 +129,6 @@ def serving_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["collapse"]
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.operators import profiles as P
 from postflow.operators import sampling as S
 from postflow.operators.components import components
-from postflow.schema import BATCH_LAYOUT, PLACEHOLDERS
+from postflow.schema import PLACEHOLDERS
 from postflow.session import work_dir
 from postflow.sinks.preview import preview as show_preview
 from postflow.sinks.tables import append_table
@@ -102,8 +102,6 @@ def jdbc_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*SOURCE_COLUMNS)
 
 
-__all__ = ["BATCH_LAYOUT", "SOURCE_COLUMNS"]
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 

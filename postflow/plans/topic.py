@@ -9,7 +9,6 @@ from postflow.operators import profiles as P
 from postflow.operators import sampling as S
 from postflow.operators.landing import archive_coverage as coverage
 from postflow.operators.messages import encode_json
-from postflow.schema import LANDING_OBJECT_SCHEMA
 from postflow.session import table_path, work_dir
 from postflow.sinks.tables import append_table
 from postflow.sinks.topic import write_topic
@@ -96,8 +95,6 @@ def topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return back.select("key", F.get_json_object(value, "$.index").cast("bigint").alias("index"), value.alias("value"))
 
 
-__all__ = ["LANDING_OBJECT_SCHEMA"]
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 

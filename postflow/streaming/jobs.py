@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from postflow.operators import profiles as P
 from postflow.operators.cleaning import clean, dedupe, dedupe_within_watermark
 from postflow.operators.messages import utf8_text, with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS, STREAM_LAYOUT
-from postflow.sinks.tables import BATCH_COLUMN, append_batch, read_batches, stored_batches
+from postflow.sinks.tables import BATCH_COLUMN, append_batch, stored_batches
 from postflow.sources.topic import read_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -238,5 +238,3 @@ def merge_session_partials(partials: DataFrame) -> DataFrame:
     """Final sessions from partial sessions of all micro-batches."""
     return E.merge_sessions(partials)
 
-
-__all__ = ["Column", "read_batches"]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
@@ -234,5 +233,3 @@ def components(rows: list[dict]) -> dict[int, int]:
                 first[k] = r["index"]
     return {r["index"]: find(r["index"]) for r in rows}
 
-
-__all__ = ["Counter", "defaultdict"]
