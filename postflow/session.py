@@ -38,3 +38,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+# Settings these jobs are designed for on a cluster. They are session-wide, so
+# the library never sets them itself; pass them to the session builder.
+RECOMMENDED_CONF: dict[str, str] = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed join partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming deduplication and latest-per-post state can be large: keep it in RocksDB on
+    # local disk, checkpointed incrementally, instead of on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Exactly-once batch tables replace only the partitions a batch writes.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def with_recommended_conf(builder):
+    """Apply :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
