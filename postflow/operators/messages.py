@@ -116,26 +116,46 @@ def _judge_field(field: str):
     return judge
 
 
+# The record fields as JSON values of any kind, plus the raw text of payloads that are not JSON.
+VARIANT_RECORD = T.StructType(
+    [T.StructField(f, T.VariantType(), True) for f in RECORD_FIELDS] + [T.StructField("_corrupt", T.StringType(), True)]
+)
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+
 def judge_contract(text: Column, usable: Column) -> Column:
-    """``struct(reasons, fields)`` for one payload, parsing it once; ``reasons`` is empty when accepted."""
+    """``struct(reasons, fields)`` for one payload, parsing it once; ``reasons`` is empty when accepted.
 
-    def with_value(v: Column) -> Column:
-        def with_kind(kind: Column) -> Column:
-            def with_fields(fields: Column) -> Column:
-                field_reasons = F.filter(F.array(*[fields[f]["reason"] for f in RECORD_FIELDS]), lambda r: r.isNotNull())
-                reasons = (
-                    F.when(~usable | kind.isNull(), F.array(F.lit("not_json")))
-                    .when(kind != "object", F.array(F.lit("not_object")))
-                    .otherwise(field_reasons)
-                )
-                return F.struct(reasons.alias("reasons"), fields.alias("fields"))
+    The payload is read into one VARIANT per record field, so a JSON null
+    (a null variant) stays distinct from a missing field (SQL NULL). Malformed
+    JSON lands in the corrupt-record column; the first non-blank character
+    tells an object from an array or a scalar, and only payloads that are not
+    objects are parsed again to tell valid JSON from junk.
+    """
+    first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
+
+    def with_parsed(p: Column) -> Column:
+        valid_object = (first == "{") & p.isNotNull() & p["_corrupt"].isNull()
+        # Only payloads that are not objects (rare) are parsed a second time, to tell JSON from junk.
+        kind = (
+            F.when(~usable, F.lit(None).cast("string"))
+            .when(valid_object, F.lit("object"))
+            .when((first != "{") & F.try_parse_json(text).isNotNull(), F.lit("other"))
+        )
 
-            judged = [let(F.try_variant_get(v, f"$.{f}", "variant"), _judge_field(f)).alias(f) for f in RECORD_FIELDS]
-            return let(F.struct(*judged), with_fields)
+        def with_fields(fields: Column) -> Column:
+            field_reasons = F.filter(F.array(*[fields[f]["reason"] for f in RECORD_FIELDS]), lambda r: r.isNotNull())
+            reasons = (
+                F.when(kind.isNull(), F.array(F.lit("not_json")))
+                .when(kind != "object", F.array(F.lit("not_object")))
+                .otherwise(field_reasons)
+            )
+            return F.struct(reasons.alias("reasons"), fields.alias("fields"))
 
-        return let(value_kind(v), with_kind)
+        judged = [let(p[f], _judge_field(f)).alias(f) for f in RECORD_FIELDS]
+        return let(F.struct(*judged), with_fields)
 
-    return let(F.when(usable, F.try_parse_json(text)), with_value)
+    return let(F.when(usable, F.from_json(text, VARIANT_RECORD, _PARSE_OPTIONS)), with_parsed)
 
 
 def validate(
