@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_OWN: set[str] = set()
+
+
+def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh folder in the shared job folder; return the table read from there, and its path.
+
+    The table outlives the executors that made it, and its plan starts anew.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    _OWN.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`store` made in this process; any other path is refused."""
+    if path not in _OWN:
+        raise ValueError(f"not a folder of this run: {path}")
+    _OWN.discard(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
