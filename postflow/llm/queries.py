@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import boilerplate, decontamination, pieces, sharding, simhash, toxicity
+from postflow.llm import boilerplate, covertree, decontamination, hmm, licenses, maintext, pieces, sharding, simhash, toxicity
 from postflow.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -49,7 +49,7 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, and whether decoding them gives back the text."""
+    """Every document as SentencePiece ids."""
     vocabulary = pieces.read_vocabulary(pieces.default_path())
     return pieces.encoded(read_table(spark, sf_dir, "documents"), vocabulary)
 
@@ -69,3 +69,44 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard, none over 64 MB of text."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
     return sharding.assign_shards(docs, "doc_id", "n_bytes", SHARD_BYTES)
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model of those outside the held-out fold (fold 2 of 7)."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return hmm.score_texts(read_table(spark, sf_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def vector_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's near-duplicate links, the first vector that they reach, and whether it is that one."""
+    found = covertree.near_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    text = maintext.main_text(F.col("html"), maintext.default_field())
+    found = read_table(spark, sf_dir, "pages").select("page_id", "url", text.alias("text"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document names, and the notices that it carries.
+
+    ``score`` is 1 for a document with a whole notice or licence text, 0.5 for
+    one that only names a licence, and 0 for all others.
+    """
+    found = licenses.licenses(F.col("text"), licenses.PHRASES | licenses.NOTICES)
+    scanned = read_table(spark, sf_dir, "documents").select("doc_id", found.alias("f"))
+    is_name = lambda n: n.isin(*licenses.PHRASES)
+    places = F.filter(F.arrays_zip(F.col("f.names").alias("name"), F.col("f.starts").alias("start")), lambda p: is_name(p["name"]))
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    base = F.col("base")
+    return scanned.select("doc_id", "f", places.alias("base")).select(
+        "doc_id", "f.n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"), F.array_max(base["start"]).cast("long").alias("last_word"),
+        joined(base["name"]).alias("base_labels"), joined(F.col("f.names")).alias("labels"),
+        F.when(F.exists("f.names", lambda n: ~is_name(n)), 1.0).when(F.size(base) > 0, 0.5).otherwise(0.0).alias("score"),
+    )
