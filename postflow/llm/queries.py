@@ -23,7 +23,7 @@ def fold(key: Column, of: int) -> Column:
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """The model learnt from labelled documents outside the held-out fold (fold 1 of 3)."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(fold(F.col("doc_id"), 3) != 1)
-    return toxicity.fit(read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ model finds most toxic, against all passages of clean texts.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -136,14 +138,19 @@ def passages(text: str | None, most: int) -> list[list[str]]:
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words one after the other, and how many each has."""
-    found = find_words(" ".join(words))
-    parts = [(found.whole, np.arange(len(words)))]
-    for grams, (first, end) in zip(found.grams, found.spans()):
-        n = end - first
-        at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        parts.append((grams[at], np.repeat(np.arange(len(words)), n)))
-    owner = np.concatenate([p[1] for p in parts])
-    return np.concatenate([p[0] for p in parts])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+    buckets, sizes = [], []
+    for i in range(0, len(words), 50_000):
+        some = words[i : i + 50_000]
+        found = find_words(" ".join(some))
+        parts = [(found.whole, np.arange(len(some)))]
+        for grams, (first, end) in zip(found.grams, found.spans()):
+            n = end - first
+            at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            parts.append((grams[at], np.repeat(np.arange(len(some)), n)))
+        owner = np.concatenate([p[1] for p in parts])
+        buckets.append(np.concatenate([p[0] for p in parts])[np.argsort(owner, kind="stable")])
+        sizes.append(np.bincount(owner, minlength=len(some)))
+    return np.concatenate(buckets), np.concatenate(sizes)
 
 
 def train(texts: list[str | None], toxic: list[int], passages_per_text: int = 150, dim: int = 8, epochs: int = 20, rate: float = 0.3, seed: int = 7) -> ToxicityModel:
@@ -157,18 +164,17 @@ def train(texts: list[str | None], toxic: list[int], passages_per_text: int = 15
     if len(set(toxic)) < 2:
         return flat
     vocabulary: dict[str, int] = {}
-    bags, owner = [], []
+    flat_words, owner = array("i"), array("i")
     for i, text in enumerate(texts):
         for passage in passages(text, passages_per_text):
-            bags.append([vocabulary.setdefault(w, len(vocabulary)) for w in passage])
+            flat_words.extend(vocabulary.setdefault(w, len(vocabulary)) for w in passage)
+            flat_words.extend([-1] * (PASSAGE - len(passage)))
             owner.append(i)
-    if not bags:
+    if not owner:
         return flat
     grams, size = word_grams(list(vocabulary))
     first = np.concatenate([[0], np.cumsum(size)])
-    words = np.full((len(bags), PASSAGE), -1, np.int32)
-    for i, bag in enumerate(bags):
-        words[i, : len(bag)] = bag
+    words = np.array(flat_words, np.int32).reshape(-1, PASSAGE)
     owner = np.array(owner)
     label = np.array(toxic)[owner]
 
@@ -229,17 +235,28 @@ def train(texts: list[str | None], toxic: list[int], passages_per_text: int = 15
     return model()
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id", most_texts: int = 12_000, **options) -> ToxicityModel:
-    """Train on a sample of at most ``most_texts`` labelled rows, half of them of each kind where there are enough.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", most_texts: int = 12_000) -> ToxicityModel:
+    """Train on a sample of at most ``most_texts`` labelled documents, half of them of each kind where there are enough.
 
     The sample is chosen by a hash of ``key``, so it does not depend on how the
-    table is stored. Rows without a label of 0 or 1 are not used.
+    tables are stored. One task trains on it. Rows of ``labels`` whose label
+    isn't 0 or 1, or whose key is NULL or not in ``docs``, are not used.
     """
-    usable = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(toxic).cast("int").alias("y"))
-    sample = [
-        row for kind in (0, 1) for row in usable.filter(F.col("y") == kind).orderBy(F.xxhash64("k"), "k", "t").limit(most_texts // 2).collect()
-    ]
-    return train([r.t for r in sample], [r.y for r in sample], **options)
+    known = labels.select(F.col(f"`{key}`").alias("k"), F.col(f"`{toxic}`").cast("int").alias("y")).filter("k IS NOT NULL").distinct()
+    first = lambda kind: known.filter(F.col("y") == kind).orderBy(F.xxhash64("k"), "k").limit(most_texts // 2)
+    chosen = F.broadcast(first(0).unionAll(first(1)))
+    sample = docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").alias("t")).join(chosen, "k").limit(most_texts)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, kinds = [], []
+        for batch in batches:
+            texts += batch.column("t").to_pylist()
+            kinds += batch.column("y").to_pylist()
+        model = train(texts, kinds)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype("<f4").tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    row = sample.repartition(1).sortWithinPartitions(F.xxhash64("k"), "k", "t").mapInArrow(trained, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(row.weights, "<f4"), row.bias)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
