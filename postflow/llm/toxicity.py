@@ -256,6 +256,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype("<f4").tobytes()]), pa.array([model.bias])], ["weights", "bias"])
 
     row = sample.repartition(1).sortWithinPartitions(F.xxhash64("k"), "k", "t").mapInArrow(trained, "weights binary, bias double").first()
+    if row is None:
+        return train([], [])
     return ToxicityModel(np.frombuffer(row.weights, "<f4"), row.bias)
 
 
