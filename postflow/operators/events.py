@@ -76,7 +76,8 @@ def partial_sessions(records: DataFrame, key: str = "unique_id", gap_us: int = 1
     """Sessions of one slice of records (``key, session_start, end_us, records``), to be merged later."""
     us = F.unix_micros("timestamp")
     eligible = records.filter(F.col(key).isNotNull() & (F.col(key) != "")).select(key, "timestamp", F.floor(us / bucket_us).alias("_bucket"))
-    phase1 = eligible.groupBy(key, "_bucket", F.session_window("timestamp", f"{int(gap_us)} microseconds").alias("s")).agg(
+    # A session window still takes a record that comes exactly its gap later; here that record starts a new session.
+    phase1 = eligible.groupBy(key, "_bucket", F.session_window("timestamp", f"{int(gap_us) - 1} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("session_start"), F.max("timestamp").alias("last")
     )
     return phase1.select(key, "session_start", (F.unix_micros("last") + F.lit(int(gap_us))).alias("end_us"), "records")

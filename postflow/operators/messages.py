@@ -120,7 +120,14 @@ def _judge_field(field: str):
 VARIANT_RECORD = T.StructType(
     [T.StructField(f, T.VariantType(), True) for f in RECORD_FIELDS] + [T.StructField("_corrupt", T.StringType(), True)]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT}
+
+
+def ends_after_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a text, which parsers otherwise leave unread."""
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == "end"), F.lit(False))
 
 
 def judge_contract(text: Column, usable: Column) -> Column:
@@ -135,7 +142,7 @@ def judge_contract(text: Column, usable: Column) -> Column:
     first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
 
     def with_parsed(p: Column) -> Column:
-        valid_object = (first == "{") & p.isNotNull() & p["_corrupt"].isNull()
+        valid_object = (first == "{") & p.isNotNull() & p["_corrupt"].isNull() & ends_after_value(text)
         # Only payloads that are not objects (rare) are parsed a second time, to tell JSON from junk.
         kind = (
             F.when(~usable, F.lit(None).cast("string"))

@@ -12,24 +12,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer input splits than cores.
-
-    Parsing JSON payloads is CPU-bound; a small table stored as one row group
-    would otherwise be parsed by a single task. A large input already has at
-    least as many splits as cores and is returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """:func:`read_table` followed by :func:`spread`, for tables whose rows are parsed."""
-    return spread(read_table(spark, folder, name))
-
-
 def stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ from postflow.sinks.tables import BATCH_COLUMN, append_batch, stored_batches
 from postflow.sources.topic import read_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
+KafkaOptions = Mapping[str, str] | None
+"""Options of Spark's Kafka source. Every job that takes them reads that topic instead of a folder."""
 
 
-def topic_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None, options=None) -> DataFrame:
-    """The topic as a streaming DataFrame from its earliest message, spread over every core."""
-    cores = spark.sparkContext.defaultParallelism
-    return read_topic(spark, topic, stream=True, options=options, max_files_per_trigger=max_files_per_trigger, min_partitions=cores)
+def topic_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> DataFrame:
+    """The topic as a streaming DataFrame from its earliest message."""
+    return read_topic(spark, topic, stream=True, options=options, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_records(messages: DataFrame) -> DataFrame:
@@ -75,20 +76,20 @@ def exactly_once_writer(root: str, write: BatchWriter | None = None) -> BatchWri
     return handle
 
 
-def archive(spark: SparkSession, topic: str, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def archive(spark: SparkSession, topic: str, landing: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Copy every message with a value, uncleaned, into the landing zone as JSON lines.
 
     Progress is checkpointed per partition, so a restart resumes where the last
     run stopped; the file sink never rewrites earlier files.
     """
-    msgs = topic_stream(spark, topic, max_files_per_trigger)
+    msgs = topic_stream(spark, topic, max_files_per_trigger, options)
     out = msgs.filter(F.col("value").isNotNull()).select("partition", "offset", utf8_text(F.col("value")).alias("payload"))
     return to_files(out, landing, checkpoint, fmt="json")
 
 
-def replay(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, starts: DataFrame | None = None) -> StreamingQuery:
+def replay(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None, starts: DataFrame | None = None) -> StreamingQuery:
     """Deliver the topic's messages, unchanged, to files; ``starts`` (topic, partition, start) skips earlier offsets."""
-    msgs = topic_stream(spark, topic, max_files_per_trigger)
+    msgs = topic_stream(spark, topic, max_files_per_trigger, options)
     if starts is not None:
         msgs = msgs.join(F.broadcast(starts), ["topic", "partition"], "left").filter(
             F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))
@@ -96,14 +97,14 @@ def replay(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files
     return to_files(msgs, out, checkpoint)
 
 
-def distinct_records(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def distinct_records(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Emit each distinct record once across all micro-batches and restarts (state in the checkpoint)."""
-    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger)).select(*RECORD_FIELDS)
+    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger, options)).select(*RECORD_FIELDS)
     return to_files(dedupe(recs), out, checkpoint)
 
 
 def distinct_records_watermarked(
-    spark: SparkSession, topic: str, out: str, checkpoint: str, delay: str = "1 hour", max_files_per_trigger: int | None = None
+    spark: SparkSession, topic: str, out: str, checkpoint: str, delay: str = "1 hour", max_files_per_trigger: int | None = None, options: KafkaOptions = None
 ) -> StreamingQuery:
     """Deduplicate records within an event-time watermark on the broker timestamp.
 
@@ -111,7 +112,7 @@ def distinct_records_watermarked(
     after ``delay``, so state stays bounded; a record seen again after that is
     emitted again.
     """
-    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger)).select("timestamp", *RECORD_FIELDS)
+    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger, options)).select("timestamp", *RECORD_FIELDS)
     return to_files(dedupe_within_watermark(recs, "timestamp", delay, RECORD_FIELDS).select(*RECORD_FIELDS), out, checkpoint)
 
 
@@ -120,20 +121,20 @@ def cleaned_stream(messages: DataFrame) -> DataFrame:
     return clean(stream_records(messages).select(*RECORD_FIELDS), STREAM_LAYOUT)
 
 
-def clean_to_files(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def clean_to_files(spark: SparkSession, topic: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Run the stream cleaning job into files."""
-    return to_files(cleaned_stream(topic_stream(spark, topic, max_files_per_trigger)), out, checkpoint)
+    return to_files(cleaned_stream(topic_stream(spark, topic, max_files_per_trigger, options)), out, checkpoint)
 
 
-def append_records(spark: SparkSession, topic: str, handler: BatchWriter, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def append_records(spark: SparkSession, topic: str, handler: BatchWriter, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Pass each micro-batch of decoded records (partition, offset, element, fields) to ``handler``."""
-    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger)).drop("timestamp")
+    recs = stream_records(topic_stream(spark, topic, max_files_per_trigger, options)).drop("timestamp")
     return to_batches(recs, handler, checkpoint)
 
 
-def live_load(spark: SparkSession, topic: str, handler: BatchWriter, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def live_load(spark: SparkSession, topic: str, handler: BatchWriter, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Clean the topic stream and hand every micro-batch of cleaned rows to a relational writer."""
-    return to_batches(cleaned_stream(topic_stream(spark, topic, max_files_per_trigger)), handler, checkpoint)
+    return to_batches(cleaned_stream(topic_stream(spark, topic, max_files_per_trigger, options)), handler, checkpoint)
 
 
 def jdbc_writer(url: str, table: str, properties=None) -> BatchWriter:
@@ -146,14 +147,14 @@ def jdbc_writer(url: str, table: str, properties=None) -> BatchWriter:
     return write
 
 
-def latest_per_pin(spark: SparkSession, topic: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def latest_per_pin(spark: SparkSession, topic: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Keep the latest cleaned version per post: a stateful max per key, changed keys stored each batch.
 
     The aggregation state holds one row per post; update mode emits only the
     keys a batch changed, which are appended under the batch id. Reading the
     table takes each key's row from its newest batch (see :func:`read_latest_per_pin`).
     """
-    recs = E.cleaned_records(stream_records(topic_stream(spark, topic, max_files_per_trigger)))
+    recs = E.cleaned_records(stream_records(topic_stream(spark, topic, max_files_per_trigger, options)))
     order = F.struct("timestamp", "partition", "offset", "element")
     row = F.struct(*[F.col(c) for c in BATCH_LAYOUT], F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset"))
     latest = recs.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.max_by(row, order).alias("r"))
@@ -168,7 +169,7 @@ def read_latest_per_pin(spark: SparkSession, target: str) -> DataFrame:
     return best.select("r.*")
 
 
-def late_messages(spark: SparkSession, topic: str, target: str, state: str, checkpoint: str, delay_us: int = 600_000_000, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def late_messages(spark: SparkSession, topic: str, target: str, state: str, checkpoint: str, delay_us: int = 600_000_000, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Flag messages far behind their partition's high mark, carrying the marks from batch to batch.
 
     The carried state is one row per partition, stored per batch id next to the
@@ -187,13 +188,13 @@ def late_messages(spark: SparkSession, topic: str, target: str, state: str, chec
             marks = marks.unionByName(carried).groupBy("partition").agg(F.max("high_us").alias("high_us"))
         append_batch(marks, state, batch_id)
 
-    msgs = topic_stream(spark, topic, max_files_per_trigger).select("partition", "offset", "timestamp")
+    msgs = topic_stream(spark, topic, max_files_per_trigger, options).select("partition", "offset", "timestamp")
     return to_batches(msgs, handle, checkpoint)
 
 
-def partial_aggregates(spark: SparkSession, topic: str, target: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame], decode: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def partial_aggregates(spark: SparkSession, topic: str, target: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame], decode: bool = True, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Store ``partial(batch)`` for every micro-batch; readers merge the partials into the final result."""
-    msgs = topic_stream(spark, topic, max_files_per_trigger)
+    msgs = topic_stream(spark, topic, max_files_per_trigger, options)
     src = stream_records(msgs) if decode else msgs
 
     def handle(df: DataFrame, batch_id: int) -> None:
