@@ -26,9 +26,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id stay or go together. Documents without an id can't be told apart, so all stay.
+    """
     first = simhash.near_duplicates(docs).filter("doc_id = component").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
