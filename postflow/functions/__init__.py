@@ -1,14 +1,12 @@
 """Column expressions: built-in Spark functions only, so they stay inside whole-stage codegen."""
 
-from postflow.functions.json import json_kind, json_text, kind_of_schema, let, value_kind, variant_field_kind
+from postflow.functions.json import kind_of_schema, let, quoted_numbers, value_kind
 from postflow.functions.numbers import exact_count, lenient_int
 from postflow.functions.text import expand_suffixes, null_if_blank, null_if_equal, remove_text, strip_space
 
 __all__ = [
     "exact_count",
     "expand_suffixes",
-    "json_kind",
-    "json_text",
     "kind_of_schema",
     "let",
     "lenient_int",
@@ -16,6 +14,6 @@ __all__ = [
     "null_if_equal",
     "remove_text",
     "strip_space",
+    "quoted_numbers",
     "value_kind",
-    "variant_field_kind",
 ]

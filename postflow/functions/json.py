@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def kind_of_schema(schema: Column) -> Column:
     """Kind of a JSON value from its ``schema_of_variant`` text (see :func:`value_kind`)."""
     return (
@@ -44,19 +40,16 @@ def value_kind(variant: Column) -> Column:
     return let(F.schema_of_variant(variant), kind_of_schema)
 
 
-def variant_field_kind(variant: Column, field: str) -> Column:
-    """Kind of top-level ``field`` of a parsed object; NULL when the field is absent."""
-    return value_kind(F.try_variant_get(variant, f"$.{field}", "variant"))
+NUMBER = r"(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+"""Everything before the next number, with strings taken whole, from where the last match ended."""
 
 
-def json_text(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; invalid JSON gives NULL."""
-    return F.try_parse_json(_col(text))
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string that holds it as written (``12.50`` stays ``12.50``)."""
+    return F.regexp_replace(text, UP_TO_NUMBER + NUMBER, '$1"$2"')
 
 
-def json_kind(text: Column | str) -> Column:
-    """Kind of JSON text as in :func:`value_kind`, plus ``invalid`` for text that is not JSON."""
-    v = json_text(text)
-    return F.when(_col(text).isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(value_kind(v), F.lit("invalid"))
-    )
+def has_rewritten_numbers(text: Column) -> Column:
+    """Whether JSON text may hold a number that a parser gives back in other digits: a fraction, an exponent, or a very long one."""
+    return text.rlike(r"[:\[,]\s*-(?:0|[0-9]*[.eE])|[:\[,]\s*-?(?:[0-9]+[.eE]|[0-9]{19})")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.json import let, value_kind
+from postflow.functions.json import has_rewritten_numbers, let, quoted_numbers, value_kind
 from postflow.schema import RECORD_FIELDS, STREAM_RECORD
 
 RECORDS = T.ArrayType(STREAM_RECORD)
@@ -92,8 +92,8 @@ def _integer_value(value: Column, kind: Column, target: str) -> Column:
     )
 
 
-def _judge_field(field: str):
-    """Lambda judging one field value: ``struct(reason, value)``; reason NULL when the field is fine."""
+def _judge_field(field: str, text: Column):
+    """Lambda judging one field value of payload ``text``: ``struct(reason, value)``; reason NULL when the field is fine."""
 
     def judge(value: Column) -> Column:
         def with_kind(kind: Column) -> Column:
@@ -104,6 +104,9 @@ def _judge_field(field: str):
                 typed = _integer_value(value, kind, "int")
             else:
                 ok, typed = kind.isin("string", "integer", "double"), F.try_variant_get(value, "$", "string")
+                # Numbers keep the digits of the payload, which a parsed value has lost.
+                written = F.from_json(quoted_numbers(text), f"struct<`{field}`: string>")[field]
+                typed = F.when((kind == "double") | ((kind == "integer") & (typed == "0")), written).otherwise(typed)
             reason = (
                 F.when(kind.isNull(), F.lit(f"missing:{field}"))
                 .when(kind == "null", F.lit(f"null:{field}"))
@@ -159,7 +162,7 @@ def judge_contract(text: Column, usable: Column) -> Column:
             )
             return F.struct(reasons.alias("reasons"), fields.alias("fields"))
 
-        judged = [let(p[f], _judge_field(f)).alias(f) for f in RECORD_FIELDS]
+        judged = [let(p[f], _judge_field(f, text)).alias(f) for f in RECORD_FIELDS]
         return let(F.struct(*judged), with_fields)
 
     return let(F.when(usable, F.from_json(text, VARIANT_RECORD, _PARSE_OPTIONS)), with_parsed)
@@ -213,7 +216,11 @@ def json_objects(df: DataFrame, text: Column, keep: Iterable[str]) -> DataFrame:
 
 
 def json_candidates(text: Column) -> Column:
-    """Array of VARIANT values: ``[value]`` for an object, the elements of an array, NULL otherwise."""
+    """Array of VARIANT values: ``[value]`` for an object, the elements of an array, NULL otherwise.
+
+    The text is parsed as the first element of an array with an end mark, as
+    text after a value would otherwise go unread; with it, there is no value.
+    """
 
     def with_value(v: Column) -> Column:
         return let(
@@ -221,7 +228,17 @@ def json_candidates(text: Column) -> Column:
             lambda kind: F.when(kind == "object", F.array(v)).when(kind == "array", F.try_variant_get(v, "$", "array<variant>")),
         )
 
-    return let(F.try_parse_json(text), with_value)
+    def only_value(parsed: Column) -> Column:
+        whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
+        return F.when(whole & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return let(let(marked, only_value), with_value)
+
+
+def json_candidates_as_written(text: Column) -> Column:
+    """:func:`json_candidates` with numbers as strings, for texts where parsing would change their digits; else NULL."""
+    return F.when(has_rewritten_numbers(text), json_candidates(quoted_numbers(text)))
 
 
 def is_object(v: Column) -> Column:

@@ -12,11 +12,12 @@ from postflow.schema import BROKER_COLUMNS
 def rows_at(df: DataFrame, order_by: str, offset: int = 0, count: int = 1) -> DataFrame:
     """Rows at zero-based positions ``offset`` to ``offset + count - 1`` of ``df`` ordered by ``order_by``.
 
-    Positions past the last row give no row. ``position`` comes first.
+    Positions past the last row give no row. ``position`` comes first. Only
+    ``order_by``, a unique key, is sorted and numbered; whole rows are fetched by it.
     """
-    ranked = rank_rows(df, order_by)
     lo, hi = int(offset), int(offset) + int(count) - 1
-    return ranked.filter(F.col("position").between(lo, hi)).select("position", *df.columns)
+    picked = rank_rows(df.select(order_by), order_by).filter(F.col("position").between(lo, hi))
+    return df.join(picked, order_by).select("position", *df.columns)
 
 
 def draw_positions(spark: SparkSession, n: int, seed: int, max_position: int) -> DataFrame:
@@ -33,9 +34,9 @@ def sample_positions(df: DataFrame, order_by: str, n: int = 1000, seed: int = 10
 
     A row drawn twice appears twice; draws past the last row give no row.
     """
-    ranked = rank_rows(df, order_by)
-    draws = draw_positions(df.sparkSession, n, seed, max_position)
-    return draws.join(ranked, "position").select("draw", "position", *df.columns)
+    ranked = rank_rows(df.select(order_by), order_by)
+    drawn = draw_positions(df.sparkSession, n, seed, max_position).join(ranked, "position")
+    return df.join(drawn, order_by).select("draw", "position", *df.columns)
 
 
 def sample_fraction(df: DataFrame, fraction: float = 0.1, seed: int = 100) -> DataFrame:

@@ -11,7 +11,7 @@ from postflow.operators.events import cleaned_records, latest_per_key
 from postflow.operators.landing import landing_records
 from postflow.operators.messages import with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS
-from postflow.session import work_dir
+from postflow.session import store, work_dir
 from postflow.sinks.preview import preview
 from postflow.sinks.tables import read_latest, upsert, write_snapshot, write_version
 from postflow.sources.tables import read_table
@@ -79,15 +79,16 @@ def refreshed_rows(objects: DataFrame) -> DataFrame:
 def batch_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the serving table from the landing zone and read it back with a query.
 
-    Replaces every earlier row of the serving table with a new version, prints
-    its schema and first 20 rows, and raises on any read or write error.
+    Prints the schema and first 20 rows of the cleaned rows, then replaces every
+    earlier row of the serving table with them; raises on any read or write error.
     """
     serving = work_dir(spark, "serving")
     write_version(_serving(spark, sf_dir), serving)
     new_rows = refreshed_rows(read_table(spark, sf_dir, "landed_objects"))
-    write_snapshot(new_rows, serving)
-    # The preview reads the version just written, so the cleaning runs once.
-    preview(read_latest(spark, serving), 20)
+    # Stored first, so that bad rows are seen before they replace good ones and cleaning runs once.
+    cleaned, _ = store(new_rows, "refreshed")
+    preview(cleaned, 20)
+    write_snapshot(cleaned, serving)
     read_latest(spark, serving).createOrReplaceTempView("serving_after_refresh")
     return spark.sql(f"SELECT {', '.join(f'`{c}`' for c in BATCH_LAYOUT)} FROM serving_after_refresh")
 
@@ -96,7 +97,7 @@ def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a refresh into the serving table by post id without truncating it."""
     serving = work_dir(spark, "serving-upsert")
     write_version(_serving(spark, sf_dir), serving)
-    new_rows = refreshed_rows(read_table(spark, sf_dir, "landed_objects"))
+    new_rows, _ = store(refreshed_rows(read_table(spark, sf_dir, "landed_objects")), "refreshed")
     current = read_latest(spark, serving)
     write_version(upsert(current, new_rows, ["unique_id"]), serving)
     return read_latest(spark, serving).select(*BATCH_LAYOUT)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postflow.schema import BROKER_COLUMNS, RECORD_FIELDS, STREAM_LAYOUT
 from postflow.session import table_path, work_dir
-from postflow.sinks.tables import read_batches
+from postflow.sinks.tables import read_batches, read_latest
 from postflow.sources.landing import read_json_records
 from postflow.streaming import jobs as J
 from pyspark.sql import types as T
@@ -116,7 +116,7 @@ def stream_latest_per_pin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest cleaned version of every post, upserted batch by batch."""
     work = work_dir(spark, "latest-per-pin")
     twice(lambda: J.latest_per_pin(spark, topic_path(sf_dir), f"{work}/table", f"{work}/checkpoint"))
-    return J.read_latest_per_pin(spark, f"{work}/table")
+    return read_latest(spark, f"{work}/table")
 
 
 def stream_late_messages(spark: SparkSession, sf_dir: str, delay_us: int = 600_000_000) -> DataFrame:

@@ -45,12 +45,18 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    _OWN.add(path)
+    own(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def own(path: str) -> str:
+    """Remember a folder as made by this process, so that :func:`delete_own` may delete it."""
+    _OWN.add(path)
+    return path
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`store` made in this process; any other path is refused."""
+    """Delete a folder that this process made (see :func:`own`); any other path is refused."""
     if path not in _OWN:
         raise ValueError(f"not a folder of this run: {path}")
     _OWN.discard(path)
@@ -74,6 +80,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # local disk, checkpointed incrementally, instead of on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A JSON object that repeats a key keeps the last value, as from_json does, instead of being unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Exactly-once batch tables replace only the partitions a batch writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -15,6 +15,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postflow.session import delete_own, own
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -24,8 +26,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers of a versioned table, ascending (metadata listing only)."""
+def list_versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers of a versioned table, ascending (metadata listing only); without ``committed``, also of broken writes."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -33,7 +35,7 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if not committed or fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -48,8 +50,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns the version number."""
-    spark = df.sparkSession
-    versions = list_versions(spark, root)
+    versions = list_versions(df.sparkSession, root, committed=False)
     version = (versions[-1] + 1) if versions else 1
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={version}")
     return version
@@ -85,14 +86,37 @@ def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFr
     """
     key = list(key)
     kept = current.join(updates.select(*key).filter(F.col(key[0]).isNotNull()).distinct(), key, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    return kept.select(*current.columns).unionByName(updates.select(*current.columns))
 
 
 def write_upsert(updates: DataFrame, root: str, key: Sequence[str]) -> int:
-    """Upsert ``updates`` into the versioned table at ``root`` and commit a new version."""
+    """Upsert ``updates`` into the versioned table at ``root``, made where there is none, and commit a new version."""
     spark = updates.sparkSession
-    current = read_latest(spark, root)
-    return write_version(upsert(current, updates, key), root)
+    if not list_versions(spark, root):
+        return write_version(updates, root)
+    return write_version(upsert(read_latest(spark, root), updates, key), root)
+
+
+def upsert_writer(root: str, key: Sequence[str]):
+    """A micro-batch handler that upserts each batch into the versioned table at ``root``.
+
+    A replayed batch replaces its rows with the same ones. Every batch writes the
+    table anew, so choose triggers to suit its size. Of the versions that this
+    handler wrote, the newest two stay, one for readers that have just begun.
+    """
+    written: list[str] = []
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()  # used twice by the merge, and costly to compute again
+        try:
+            version = write_upsert(df, root, key)
+        finally:
+            df.unpersist()
+        written.append(own(f"{root.rstrip('/')}/v={version}"))
+        if len(written) > 2:
+            delete_own(df.sparkSession, written.pop(0))
+
+    return write
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -13,7 +13,7 @@ from postflow.operators import profiles as P
 from postflow.operators.cleaning import clean, dedupe, dedupe_within_watermark
 from postflow.operators.messages import utf8_text, with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS, STREAM_LAYOUT
-from postflow.sinks.tables import BATCH_COLUMN, append_batch, stored_batches
+from postflow.sinks.tables import BATCH_COLUMN, append_batch, stored_batches, upsert_writer
 from postflow.sources.topic import read_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -148,25 +148,16 @@ def jdbc_writer(url: str, table: str, properties=None) -> BatchWriter:
 
 
 def latest_per_pin(spark: SparkSession, topic: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
-    """Keep the latest cleaned version per post: a stateful max per key, changed keys stored each batch.
+    """Keep the latest cleaned version per post: a stateful max per key, changed keys upserted each batch.
 
     The aggregation state holds one row per post; update mode emits only the
-    keys a batch changed, which are appended under the batch id. Reading the
-    table takes each key's row from its newest batch (see :func:`read_latest_per_pin`).
+    keys a batch changed. ``target`` is a versioned table with one row per post.
     """
     recs = E.cleaned_records(stream_records(topic_stream(spark, topic, max_files_per_trigger, options)))
     order = F.struct("timestamp", "partition", "offset", "element")
     row = F.struct(*[F.col(c) for c in BATCH_LAYOUT], F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset"))
     latest = recs.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.max_by(row, order).alias("r"))
-    return to_batches(latest.select("r.*"), batch_table_writer(target), checkpoint, output_mode="update")
-
-
-def read_latest_per_pin(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table: each post's row from the newest batch that changed it."""
-    stored = spark.read.parquet(target)
-    cols = [c for c in stored.columns if c != BATCH_COLUMN]
-    best = stored.groupBy("unique_id").agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("r"))
-    return best.select("r.*")
+    return to_batches(latest.select("r.*"), upsert_writer(target, ["unique_id"]), checkpoint, output_mode="update")
 
 
 def late_messages(spark: SparkSession, topic: str, target: str, state: str, checkpoint: str, delay_us: int = 600_000_000, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
@@ -182,11 +173,15 @@ def late_messages(spark: SparkSession, topic: str, target: str, state: str, chec
         carried = None
         if earlier:
             carried = session.read.parquet(state).filter(F.col(BATCH_COLUMN) == earlier[-1]).select("partition", "high_us")
-        append_batch(E.late_messages(df, delay_us, carried), target, batch_id)
-        marks = E.high_marks(df)
-        if carried is not None:
-            marks = marks.unionByName(carried).groupBy("partition").agg(F.max("high_us").alias("high_us"))
-        append_batch(marks, state, batch_id)
+        df = df.persist()  # read once for the late messages and once more for the marks
+        try:
+            append_batch(E.late_messages(df, delay_us, carried), target, batch_id)
+            marks = E.high_marks(df)
+            if carried is not None:
+                marks = marks.unionByName(carried).groupBy("partition").agg(F.max("high_us").alias("high_us"))
+            append_batch(marks, state, batch_id)
+        finally:
+            df.unpersist()
 
     msgs = topic_stream(spark, topic, max_files_per_trigger, options).select("partition", "offset", "timestamp")
     return to_batches(msgs, handle, checkpoint)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import inspect
+from datetime import datetime
 
 import pytest
 
 from postflow.operators.events import merge_sessions, partial_sessions
+from postflow.operators.landing import landing_records, quarantine
 from postflow.operators.messages import validate
+from postflow.plans.serving import refreshed_rows
 from postflow.schema import RECORD_FIELDS
+from postflow.sources.landing import read_archive
 from postflow.streaming import jobs
 
 # An invented post record.
@@ -57,3 +61,35 @@ def test_streaming_jobs_hand_on_kafka_options(spark, monkeypatch):
         with pytest.raises(Seen) as seen:
             job(spark, *["x" for _ in needed], options=options)
         assert seen.value.args == (options,)
+
+
+# Made-up numbers whose digits a parser would change.
+WRITTEN = ["12.50", "1.0", "1e3", "-0", "1234567890123456789012345678901234567890", "7"]
+
+
+@pytest.mark.parametrize("number", WRITTEN)
+def test_numbers_in_text_fields_keep_their_digits(spark, number):
+    payload = GOOD.replace('"title": "x"', f'"title": {number}')
+    df = spark.createDataFrame([(0, 0, payload.encode())], "partition int, offset long, value binary")
+    assert [r.title for r in validate(df)[0].collect()] == [number]
+    body = f'{payload}\n[3, {payload}]'
+    objects = spark.createDataFrame([("api_data/a.json", body)], "object_key string, body string")
+    assert [(r.line, r.element, r.title, r["index"]) for r in landing_records(objects).orderBy("line").collect()] == [(1, 0, number, 1), (2, 1, number, 1)]
+
+
+def test_landing_lines_must_be_one_json_value(spark):
+    body = "\n".join([GOOD, f"{GOOD} and more", f"{GOOD}{GOOD}", f"{GOOD},{GOOD}", f" [{GOOD}] ", "3", ""])
+    objects = spark.createDataFrame([("api_data/a.json", body), ("api_data/b.json", None)], "object_key string, body string")
+    assert [r.line for r in landing_records(objects).orderBy("line").collect()] == [1, 5]
+    assert sorted(map(tuple, quarantine(objects).collect())) == [("api_data/a.json", "bad_lines", 4), ("api_data/b.json", "empty", 0)]
+
+
+def test_a_refresh_reads_what_the_archive_wrote(spark, tmp_path):
+    payloads = [GOOD, GOOD.replace('"unique_id": "x"', '"unique_id": "y"').replace(", ", ",\n"), "broken", None]
+    rows = [(None, p and p.encode(), "posts", 0, i, datetime(2026, 3, 2), 0) for i, p in enumerate(payloads)]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/topic")
+    jobs.archive(spark, f"{tmp_path}/topic", f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
+    objects = read_archive(spark, f"{tmp_path}/landing")
+    assert [r.body for r in objects.orderBy("object_key").collect()] == payloads[:3]
+    assert [r.unique_id for r in refreshed_rows(objects).collect()] == ["x"]
