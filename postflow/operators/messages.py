@@ -34,11 +34,11 @@ def payload_text(df: DataFrame, keep: Iterable[str] = ("partition", "offset"), c
 def with_records(df: DataFrame, column: str = "value") -> DataFrame:
     """Add ``records``: the payload decoded as an object or an array of objects.
 
-    A bare object becomes a one-element array. Array elements that are not
-    objects are dropped; malformed JSON, scalars and NULL give NULL.
+    A bare object becomes a one-element array. A null in an array is a record
+    without values; malformed JSON, scalars, arrays with other elements and
+    NULL give NULL.
     """
-    parsed = F.from_json(utf8_text(F.col(column)), RECORDS)
-    return df.withColumn("records", F.filter(parsed, lambda r: r.isNotNull()))
+    return df.withColumn("records", F.from_json(utf8_text(F.col(column)), RECORDS))
 
 
 def flatten_records(df: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
@@ -60,7 +60,7 @@ def decode_failures(df: DataFrame, keep: Iterable[str] = ("partition", "offset")
     """Messages that decode to no record, with the reason, instead of dropping them silently.
 
     Reasons: ``null`` (NULL value), ``empty`` (empty or white space only),
-    ``empty_array`` (an array without an object element), ``not_object``
+    ``empty_array`` (an array without a usable element), ``not_object``
     (valid JSON that is neither object nor array) and ``not_json``.
     """
     keep = list(keep)

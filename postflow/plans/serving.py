@@ -17,6 +17,10 @@ from postflow.sinks.tables import read_latest, upsert, write_snapshot, write_ver
 from postflow.sources.tables import read_table
 
 
+LANDING_ORDER = ("last_modified", "object_key", "line", "element")
+"""What makes one landing record later than another."""
+
+
 def _serving(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "pin_serving")
 
@@ -68,12 +72,16 @@ def refreshed_rows(objects: DataFrame) -> DataFrame:
     Cleaning is per record, so the winner per post is the cleaned form of its
     latest record; a grouped maximum by that order finds it without sorting.
     """
-    recs = landing_records(objects, ("object_key", "last_modified"))
-    src = F.struct("last_modified", "object_key", "line", "element")
-    cleaned = null_blanks(clean_record_values(recs.withColumn("_src", src), ("_src",)), RECORD_FIELDS)
+    return latest_posts(landing_records(objects, ("object_key", "last_modified")), LANDING_ORDER)
+
+
+def latest_posts(records: DataFrame, order: tuple[str, ...], within: tuple[str, ...] = ()) -> DataFrame:
+    """Per post id (and per value of ``within``), the cleaned form of the record that is last by ``order``."""
+    recs = records.withColumn("_src", F.struct(*order))
+    cleaned = null_blanks(clean_record_values(recs, ("_src", *within)), RECORD_FIELDS)
     keyed = cleaned.filter(F.col("unique_id").isNotNull())
-    best = keyed.groupBy("unique_id").agg(F.max_by(F.struct(*BATCH_LAYOUT), F.col("_src")).alias("r"))
-    return best.select("r.*")
+    best = keyed.groupBy("unique_id", *within).agg(F.max_by(F.struct(*BATCH_LAYOUT), F.col("_src")).alias("r"))
+    return best.select(*within, "r.*")
 
 
 def batch_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,9 +90,13 @@ def batch_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     Prints the schema and first 20 rows of the cleaned rows, then replaces every
     earlier row of the serving table with them; raises on any read or write error.
     """
+    return replace_serving(spark, sf_dir, refreshed_rows(read_table(spark, sf_dir, "landed_objects")))
+
+
+def replace_serving(spark: SparkSession, sf_dir: str, new_rows: DataFrame) -> DataFrame:
+    """Preview ``new_rows``, replace the whole serving table with them, and read it back with a query."""
     serving = work_dir(spark, "serving")
     write_version(_serving(spark, sf_dir), serving)
-    new_rows = refreshed_rows(read_table(spark, sf_dir, "landed_objects"))
     # Stored first, so that bad rows are seen before they replace good ones and cleaning runs once.
     cleaned, _ = store(new_rows, "refreshed")
     preview(cleaned, 20)

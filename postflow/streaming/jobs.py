@@ -79,11 +79,14 @@ def exactly_once_writer(root: str, write: BatchWriter | None = None) -> BatchWri
 def archive(spark: SparkSession, topic: str, landing: str, checkpoint: str, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Copy every message with a value, uncleaned, into the landing zone as JSON lines.
 
+    Each line holds the message's partition, offset, create time (microseconds) and payload.
     Progress is checkpointed per partition, so a restart resumes where the last
     run stopped; the file sink never rewrites earlier files.
     """
     msgs = topic_stream(spark, topic, max_files_per_trigger, options)
-    out = msgs.filter(F.col("value").isNotNull()).select("partition", "offset", utf8_text(F.col("value")).alias("payload"))
+    out = msgs.filter(F.col("value").isNotNull()).select(
+        "partition", "offset", F.unix_micros("timestamp").alias("created_us"), utf8_text(F.col("value")).alias("payload")
+    )
     return to_files(out, landing, checkpoint, fmt="json")
 
 

@@ -58,7 +58,7 @@ def as_text(v):
 
 
 def message_records(value):
-    """Records of one message payload: a bare object or the object elements of an array."""
+    """Records of one message payload: a bare object or the elements of an array, a null one being without values."""
     if value is None:
         return []
     try:
@@ -68,7 +68,7 @@ def message_records(value):
     if isinstance(o, dict):
         return [o]
     if isinstance(o, list) and all(isinstance(e, (dict, type(None))) for e in o):
-        return [e for e in o if isinstance(e, dict)]
+        return [e or {} for e in o]
     return []
 
 
@@ -145,31 +145,33 @@ def landing_records(folder: str) -> list[dict]:
         if not (key.startswith("api_data/") and key.endswith(".json")):
             continue
         for n, line in enumerate(re.split(r"\r\n|\r|\n", obj["body"]), start=1):
-            if line == "":
-                continue
-            try:
-                o = loads(line)
-            except ValueError:
-                continue
-            elems = [(0, o)] if isinstance(o, dict) else (list(enumerate(o)) if isinstance(o, list) else [])
-            for e, x in elems:
-                if not isinstance(x, dict):
-                    continue
-                rec = {f: as_text(x.get(f)) for f in TEXT}
-                for f in ("index", "downloaded"):
-                    v = x.get(f)
-                    if isinstance(v, bool):
-                        rec[f] = None
-                    elif isinstance(v, int):
-                        rec[f] = v if I64[0] <= v <= I64[1] else None
-                    elif isinstance(v, str):
-                        rec[f] = lenient(v, I64)
-                    else:
-                        rec[f] = None
-                out.append({"object_key": key, "last_modified": obj["last_modified"], "line": n, "element": e, **rec})
+            out += [{"object_key": key, "last_modified": obj["last_modified"], "line": n, "element": e, **rec} for e, rec in line_records(line)]
     return out
 
 
+def line_records(line: str):
+    """The landing records of one line, each with its place in the line's array."""
+    try:
+        o = loads(line)
+    except ValueError:
+        return
+    for e, x in [(0, o)] if isinstance(o, dict) else (list(enumerate(o)) if isinstance(o, list) else []):
+        if not isinstance(x, dict):
+            continue
+        rec = {f: as_text(x.get(f)) for f in TEXT}
+        for f in ("index", "downloaded"):
+            v = x.get(f)
+            if isinstance(v, bool):
+                rec[f] = None
+            elif isinstance(v, int):
+                rec[f] = v if I64[0] <= v <= I64[1] else None
+            elif isinstance(v, str):
+                rec[f] = lenient(v, I64)
+            else:
+                rec[f] = None
+        yield e, rec
+
+
 def judge(text):
     """Reasons a payload fails the post contract ([] when accepted) and its typed fields."""
     if text is None:
