@@ -90,7 +90,7 @@ DECODE_CASES = [
     (None, [], "null"),
     ('{"index":1', [], "not_json"),
     ("{}", [(None, None)], None),
-    ("[null]", [], "empty_array"),
+    ("[null]", [(None, None)], None),
     ('{"index":"abc","downloaded":"a"}', [(None, "a")], None),
     ('{"index":"5","downloaded":"a"}', [(None, "a")], None),
     ('{"index":3000000000,"downloaded":"a"}', [(None, "a")], None),
