@@ -27,9 +27,10 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!?(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+EMPTY = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template title textarea select noscript svg iframe object head button".split())
 RAW = frozenset("script style textarea title iframe".split())
+IN_HEAD = frozenset("base basefont bgsound html link meta noframes noscript script style template title".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
@@ -47,7 +48,10 @@ def tag_features(tag: str, attributes: str) -> tuple[str, ...]:
 
 
 def read_blocks(page: str | None) -> list[Block]:
-    """The blocks of a page in order. Scripts, styles, forms' controls and comments hold no text; other broken markup is passed over."""
+    """The blocks of a page in order. Scripts, styles, forms' controls and comments hold no text; other broken markup is passed over.
+
+    ``</head>`` may be left out: text, ``<body>`` or any tag that can't stand in a head ends it.
+    """
     page = page or ""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -75,6 +79,8 @@ def read_blocks(page: str | None) -> list[Block]:
     while at < len(page):
         found = TOKEN.search(page, at)
         text = page[at : found.start() if found else len(page)]
+        if stack and stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not hidden:
             texts.append(text)
             if any(tag == "a" for tag, _ in stack[-4:]):
@@ -96,6 +102,10 @@ def read_blocks(page: str | None) -> list[Block]:
             if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
                 close(depth)
             continue
+        if hidden and tag not in IN_HEAD:
+            depth = next((i for i, (t, _) in enumerate(stack) if t == "head"), None)
+            if depth is not None and (tag == "body" or depth == len(stack) - 1):
+                close(depth)
         if tag in ENDS_PARAGRAPH:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
             if depth is not None and stack[depth][0] == "p":

@@ -203,6 +203,14 @@ def test_main_text_of_unseen_layout_mixes(spark):
     assert found[100] == found[101] == ""
 
 
+@pytest.mark.parametrize("body", ["<body><p>One.</p>", "<p>One.</p>", "<a href='/x'>One.</a>", "One.", "<noscript><img src='x'></noscript><body>One."])
+def test_a_head_may_be_left_open(body):
+    head = "<html><head><meta charset='utf-8'>\n<title>T</title><style>p {}</style><noscript><link href='x'></noscript>"
+    left_open, closed = (maintext.read_blocks(f"{head}{end}{body}<div>Two.</div></body></html>") for end in ("", "</head>"))
+    assert [b.text for b in left_open] == ["One.", "Two."]
+    assert left_open == closed
+
+
 def test_shards_fit_their_limit(spark, odd):
     rows = [(i % 50, 10) for i in range(500)] + [(1000, 300), (1001, None)] + [(7, 10)] * 300
     found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, size int"), "doc_id", "size", 100).collect()
