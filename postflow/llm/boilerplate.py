@@ -21,6 +21,12 @@ ERROR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 LINE = ("h", "g")
 """A line is known by two hashes, 96 bits together."""
 
+UNSPACED = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsBopomofo}\p{IsYi}]{2}"
+    r"|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\p{IsJavanese}\p{IsBalinese}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]{5}"
+)
+"""What counts as a word in scripts that put no spaces between words: about as many characters as their words have."""
+
 
 def _lines(docs: DataFrame, key: str, text: str, site: str, min_words: int) -> DataFrame:
     """One small row per line that is long enough: its document, place, site and hashes."""
@@ -31,6 +37,7 @@ def _lines(docs: DataFrame, key: str, text: str, site: str, min_words: int) -> D
     line = F.trim(F.regexp_replace("line", r"[\s]+", " "))
     rows = rows.select("k", "t", "site", "at", line.alias("line"))
     long = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_words - 1
+    long = long | (F.regexp_count("line", F.lit(UNSPACED)) >= min_words)
     return rows.filter((F.col("line") != "") & long).select("k", "t", "site", "at", F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
 
 
@@ -66,7 +73,8 @@ def remove_boilerplate(
     """``docs`` with lines that stand on ``min_sites`` sites or more removed from all but the first document that has them.
 
     Lines are compared without outer and repeated white space; those of fewer
-    than ``min_words`` words are left alone. "First" goes by the smallest
+    than ``min_words`` words are left alone, where scripts without spaces have
+    a word every few characters. "First" goes by the smallest
     ``key``, a NULL one last. A document that is left without lines stays, with
     an empty text. NULL and empty texts stay as they are; rows equal in key and
     text are treated alike; a NULL site is no site. With ``removed``, a column

@@ -138,6 +138,14 @@ def test_shared_lines_stay_in_the_first_document(spark, odd, none):
     assert boilerplate.remove_boilerplate(none).columns == none.columns
 
 
+def test_shared_lines_in_scripts_without_spaces(spark):
+    shared = ["版权所有未经许可不得转载", "このサイトについてのお問い合わせ", "สงวนลิขสิทธิ์ตามกฎหมายทุกประการ"]
+    short = ["首页", "ホーム", "หน้าแรก", "https://example.org/a/long/address"]
+    rows = [(i, "\n".join([*shared, *short]), f"s{i}") for i in range(6)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: "\n".join(short if i else [*shared, *short]) for i in range(6)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.read_vocabulary(pieces.default_path())
