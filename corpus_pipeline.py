@@ -34,9 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(first, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than one in twenty words stands in a test item."""
-    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+def cut_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the words that stand in test items; those that are mostly such words go."""
+    kept = decontamination.remove_overlap(docs, read_table(spark, sf_dir, "benchmark"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_shared_lines),
     ("near duplicates", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
+    ("decontamination", cut_test_items),
     ("pieces", to_pieces),
 ]
 

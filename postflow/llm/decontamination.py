@@ -5,6 +5,7 @@ words are streamed through it once, always knowing the longest run that ends at
 the current word and occurs in an item. Where that run is as long as a window
 (``window`` consecutive words of an item, or a shorter item as a whole), its
 words are hit. A document is contaminated when hits reach a share of its words.
+Hit words can be cut out, so that a document's own words stay.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from postflow.llm.words import plain_words
+from postflow.llm.words import as_bytes, plain_words, word_places
 from postflow.session import store
 
 WINDOW = 13
@@ -221,3 +222,40 @@ def decontaminate(docs: DataFrame, items: DataFrame, one_in: int = 20, **names)
     while column in docs.columns:
         column += "_"
     return with_overlap(docs, items, column, **names).filter(~contaminated(F.col(column), one_in)).drop(column)
+
+
+def cut_words(text: str | None, starts: Iterable[int], ends: Iterable[int]) -> str | None:
+    """The text without the given spans of words. What stands between other words stays as it is."""
+    spans = list(zip(starts, ends))
+    if not spans:
+        return text
+    source, places = as_bytes(text), word_places(text)
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(source[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, source[at:]]).decode("utf-8", "surrogatepass")
+
+
+def remove_overlap(docs: DataFrame, items: DataFrame, text: str = "text", one_in: int = 2, min_words: int = WINDOW, **names) -> DataFrame:
+    """``docs`` with all hit words cut out of their texts. Takes the options of :func:`with_overlap`.
+
+    A document goes as a whole where at least one in ``one_in`` of its words is
+    hit, or where the cuts leave fewer than ``min_words`` words. Documents
+    without hits stay as they are.
+    """
+    column, keep = "_overlap_with_items", "_keep_document"
+    while {column, keep} & set(docs.columns):
+        column, keep = column + "_", keep + "_"
+
+    @pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(*row) for row in zip(texts, starts, ends)], dtype=object)
+
+    found = F.col(column)
+    left = found["n_words"] - hit_words(found)
+    # Not deterministic to the optimizer, or it would search every text a second time for the filter.
+    rest = cut.asNondeterministic()(F.col(f"`{text}`"), found["starts"], found["ends"])
+    kept = (hit_words(found) == 0) | (~contaminated(found, one_in) & (left >= min_words))
+    columns = [rest.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    return with_overlap(docs, items, column, text=text, **names).select(*columns, kept.alias(keep)).filter(F.col(keep)).drop(keep)

@@ -5,6 +5,8 @@ Only the letters A-Z are lower-cased. All functions take a NULL text as an empty
 
 from __future__ import annotations
 
+import re
+
 _SPACED = bytes(
     ord(" ") if not (chr(b).isalnum() or b >= 0x80) else (b + 32 if 65 <= b <= 90 else b) for b in range(256)
 )
@@ -23,3 +25,8 @@ def spaced_words(text: str | None) -> list[bytes]:
 def plain_words(text: str | None) -> list[bytes]:
     """Words of letters, digits and non-ASCII characters; everything else separates them."""
     return as_bytes(text).translate(_SPACED).split()
+
+
+def word_places(text: str | None) -> list[tuple[int, int]]:
+    """Where each of the :func:`plain_words` begins and ends in the text's bytes."""
+    return [m.span() for m in re.finditer(rb"[^ ]+", as_bytes(text).translate(_SPACED))]

@@ -211,6 +211,18 @@ def test_main_text_of_unseen_layout_mixes(spark):
     assert found[100] == found[101] == ""
 
 
+def test_test_items_are_cut_out_of_documents(spark, odd, none):
+    own = " ".join(f"w{i}" for i in range(30))
+    item = "What is, in short, the capital of Örtland"
+    texts = [f"{own}: {item}? é {own}.", f"{item}? {own}", own, f"{item} {item} w1 w2", f"w1 w2 w3 w4 w5 w6 w7 w8 w9 {item}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.text for r in decontamination.remove_overlap(docs, tests).collect()}
+    assert found == {0: f"{own}: ? é {own}.", 1: f"? {own}", 2: own, 5: None}
+    assert sorted(map(str, decontamination.remove_overlap(odd, tests).collect())) == sorted(map(str, odd.collect()))
+    assert decontamination.remove_overlap(none, tests).columns == none.columns
+
+
 @pytest.mark.parametrize("body", ["<body><p>One.</p>", "<p>One.</p>", "<a href='/x'>One.</a>", "One.", "<noscript><img src='x'></noscript><body>One."])
 def test_a_head_may_be_left_open(body):
     head = "<html><head><meta charset='utf-8'>\n<title>T</title><style>p {}</style><noscript><link href='x'></noscript>"
