@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import boilerplate, covertree, decontamination, hmm, licenses, maintext, pieces, sharding, simhash, toxicity
+from postflow.llm import boilerplate, covertree, decontamination, hmm, licenses, maintext, merkle, packing, pieces, sharding, simhash, toxicity, whitening
 from postflow.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -110,3 +110,33 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         joined(base["name"]).alias("base_labels"), joined(F.col("f.names")).alias("labels"),
         F.when(F.exists("f.names", lambda n: ~is_name(n)), 1.0).when(F.size(base) > 0, 0.5).otherwise(0.0).alias("score"),
     )
+
+
+def merkle_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all documents by source, checked against a copy that lost the line breaks of every other text."""
+    docs = read_table(spark, sf_dir, "documents")
+    row = lambda text: merkle.row_hash(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    copied = F.when(fold(F.col("doc_id"), 2) == 0, row(F.replace("text", F.lit("\n"), F.lit(""))))
+    found = merkle.manifest(docs, "doc_id", "source", row(F.col("text")), copied)
+    return found.select(
+        F.col("key").alias("doc_id"), "leaf", F.col("group_root").alias("subroot"), "root", F.sha2("proof", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the tokens of every document are in training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), packing.read_ranks()).drop("ids")
+    return packing.pack(pieces).withColumnRenamed("key", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, in steps of 1/64."""
+    rows = read_table(spark, sf_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    found = whitening.whiten(rows, "vec_id", "x", most=32)
+    one = found.select(
+        F.col("key").alias("vec_id"), "n", "deviation", "identity_error", "explained", F.posexplode("whitened").alias("at", "whitened")
+    )
+    return one.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error"
+    )
