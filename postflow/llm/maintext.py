@@ -12,9 +12,10 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 from math import exp, log1p, sqrt
 
 import pandas as pd
@@ -23,7 +24,9 @@ from pyspark.sql.functions import pandas_udf
 
 from postflow.llm.layouts import labelled_page
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!?(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)|[!?])")
+ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+"""The rest of a tag. A quote opens a value only right after ``=``, and only if it is closed; all others are characters."""
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -40,82 +43,148 @@ class Block:
     features: tuple[str, ...]
 
 
-@cache
+@lru_cache(10_000)
 def tag_features(tag: str, attributes: str) -> tuple[str, ...]:
     """Of an open tag: its name, and the words of its class, id and role."""
     words = {w for m in NAMED.finditer(attributes) for w in NAME.findall(next(filter(None, m.groups()), "").lower())}
     return (f"in:{tag}", *sorted(f"named:{w}" for w in words))
 
 
-def read_blocks(page: str | None) -> list[Block]:
+class Markup:
+    """The tags of a page, read forward once."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.at = 0
+        self.quotes = True
+
+    def next(self) -> tuple[str, bool, str, str]:
+        """The text before the next tag, whether that is an end tag, its name and its attributes; comments have no name."""
+        page, start = self.page, self.at
+        found = TAG.search(page, start)
+        end = page.find(">", found.end()) if found and not found[1] else -1
+        if not found or end < 0 and not found[1]:
+            # What looks like a tag but never ends is text.
+            self.at = len(page)
+            return page[start:], False, "", ""
+        text, attributes = page[start : found.start()], page[found.end() : end]
+        if found[1]:
+            end = page.find("-->", found.start() + 2)
+            self.at = end + 3 if end >= 0 else len(page)
+            return text, False, "", ""
+        if found[3] and self.quotes:
+            if rest := ATTRIBUTES.match(page, found.end()):
+                attributes, end = rest[1], rest.end() - 1
+            else:
+                # Every later > is in quotes, so these are no longer read as such.
+                self.quotes = False
+        self.at = end + 1
+        return text, found[2] == "/", (found[3] or "").lower(), attributes
+
+    def skip(self, tag: str) -> None:
+        """Go behind the end of an element that holds no markup."""
+        found = re.compile(rf"</{tag}\b", re.I).search(self.page, self.at)
+        end = self.page.find(">", found.end()) if found else -1
+        self.at = end + 1 if end >= 0 else len(self.page)
+
+
+class OpenTags:
+    """The tags open at a point of a page, with running counts of what they have in common, so that deep pages take no longer."""
+
+    def __init__(self, known: frozenset[str] | None):
+        self.known = known
+        self.tags: list[tuple[str, tuple[str, ...]]] = []
+        self.blocks: list[int] = []
+        self.names: Counter[str] = Counter()
+        self.features: Counter[str] = Counter()
+        self.hidden = 0
+
+    def open(self, tag: str, attributes: str) -> None:
+        features = tuple(f for f in tag_features(tag, attributes) if self.known is None or f in self.known)
+        if tag not in INLINE:
+            self.blocks.append(len(self.tags))
+        self.tags.append((tag, features))
+        self.names[tag] += 1
+        self.features.update(features)
+        self.hidden += tag in HIDDEN
+
+    def close(self, depth: int) -> None:
+        """Close the tag at ``depth`` and all within."""
+        while len(self.tags) > depth:
+            tag, features = self.tags.pop()
+            self.names[tag] -= 1
+            self.hidden -= tag in HIDDEN
+            for f in features:
+                self.features[f] -= 1
+                if not self.features[f]:
+                    del self.features[f]
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
+
+    def find(self, tag: str) -> int | None:
+        """How deep the last such tag is. That of an inline tag counts only within the innermost block."""
+        lowest = self.blocks[-1] if tag in INLINE and self.blocks else -1
+        if self.names[tag]:
+            for depth in range(len(self.tags) - 1, lowest, -1):
+                if self.tags[depth][0] == tag:
+                    return depth
+        return None
+
+    def block(self) -> str:
+        """The innermost block."""
+        return self.tags[self.blocks[-1]][0] if self.blocks else ""
+
+
+def read_blocks(page: str | None, known: frozenset[str] | None = None) -> list[Block]:
     """The blocks of a page in order. Scripts, styles, forms' controls and comments hold no text; other broken markup is passed over.
 
-    ``</head>`` may be left out: text, ``<body>`` or any tag that can't stand in a head ends it.
+    ``</head>`` may be left out: text, ``<body>`` or any tag that can't stand in a
+    head ends it. Of the features of tags, only those in ``known`` are noted, if given.
     """
-    page = page or ""
+    markup, opened = Markup(page or ""), OpenTags(known)
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
     texts: list[str] = []
-    linked = hidden = at = 0
+    linked = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            around = {f for _, features in stack for f in features}
-            own = next((tag for tag, _ in reversed(stack) if tag not in INLINE), "")
             links = min(linked / len(text), 1)
             blocks.append(Block(text, (
-                "any", f"own:{own}", f"size:{min(len(text).bit_length(), 10)}", f"links:{round(links * 3)}", f"ends:{text[-1] in '.!?…'}", *sorted(around),
+                "any", f"own:{opened.block()}", f"size:{min(len(text).bit_length(), 10)}", f"links:{round(links * 3)}", f"ends:{text[-1] in '.!?…'}", *sorted(opened.features),
             )))
         texts.clear()
         linked = 0
 
-    def close(depth: int) -> None:
-        nonlocal hidden
-        hidden -= sum(tag in HIDDEN for tag, _ in stack[depth:])
-        del stack[depth:]
-
-    while at < len(page):
-        found = TOKEN.search(page, at)
-        text = page[at : found.start() if found else len(page)]
-        if stack and stack[-1][0] == "head" and text.strip():
-            close(len(stack) - 1)
-        if text and not hidden:
+    while markup.at < len(markup.page):
+        text, closing, tag, attributes = markup.next()
+        if opened.tags and opened.tags[-1][0] == "head" and text.strip():
+            opened.close(len(opened.tags) - 1)
+        if text and not opened.hidden:
             texts.append(text)
-            if any(tag == "a" for tag, _ in stack[-4:]):
+            if any(name == "a" for name, _ in opened.tags[-4:]):
                 linked += len(text)
-        if not found:
-            break
-        at = found.end()
-        closing, tag, attributes = found.groups()
         if not tag:
             continue
-        tag = tag.lower()
         if tag not in INLINE:
             end_block()
         elif tag in ("br", "img"):
             texts.append(" ")
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            # A stray end of an inline tag doesn't close the blocks around it.
-            if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
-                close(depth)
+            if (depth := opened.find(tag)) is not None:
+                opened.close(depth)
             continue
-        if hidden and tag not in IN_HEAD:
-            depth = next((i for i, (t, _) in enumerate(stack) if t == "head"), None)
-            if depth is not None and (tag == "body" or depth == len(stack) - 1):
-                close(depth)
-        if tag in ENDS_PARAGRAPH:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
-            if depth is not None and stack[depth][0] == "p":
-                close(depth)
+        if opened.hidden and tag not in IN_HEAD and opened.names["head"]:
+            depth = next(i for i, (name, _) in enumerate(opened.tags) if name == "head")
+            if tag == "body" or depth == len(opened.tags) - 1:
+                opened.close(depth)
+        if tag in ENDS_PARAGRAPH and opened.block() == "p":
+            opened.close(opened.blocks[-1])
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            markup.skip(tag)
         elif tag not in EMPTY and not attributes.endswith("/"):
-            stack.append((tag, tag_features(tag, attributes)))
-            hidden += tag in HIDDEN
+            opened.open(tag, attributes)
     end_block()
     return blocks
 
@@ -209,11 +278,13 @@ def default_field(pages: int = 800, seed: int = 3) -> PageField:
 def main_text(page: Column, field: PageField) -> Column:
     """The main text of HTML pages: its blocks, one a line. NULL, empty and text-free pages give an empty text."""
 
+    known = frozenset(field.weights)
+
     @pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
         out = []
         for source in pages:
-            blocks = read_blocks(source)
+            blocks = read_blocks(source, known)
             out.append("\n".join(b.text for b, keep in zip(blocks, field.decode(blocks)) if keep))
         return pd.Series(out, dtype=object)
 
