@@ -125,15 +125,12 @@ class ToxicityModel:
         out[where[has]] = best[has] + self.bias
 
 
-def passages(text: str | None, most: int) -> list[list[str]]:
-    """Consecutive passages that cover the text, or ``most`` of them spread over a longer one."""
+def passages(text: str | None) -> list[list[str]]:
+    """Consecutive passages that cover the text."""
     text = (text or "").lower()
     found = find_words(text)
     words = [text[a - 1 : b - 1] for a, b in zip(found.start.tolist(), found.end.tolist())]
-    starts = range(0, len(words), PASSAGE)
-    if len(starts) > most:
-        starts = [starts[i * len(starts) // most] for i in range(most)]
-    return [words[i : i + PASSAGE] for i in starts]
+    return [words[i : i + PASSAGE] for i in range(0, len(words), PASSAGE)]
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +150,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(sizes)
 
 
-def train(texts: list[str | None], toxic: list[int], passages_per_text: int = 150, dim: int = 8, epochs: int = 20, rate: float = 0.3, seed: int = 7) -> ToxicityModel:
+def train(texts: list[str | None], toxic: list[int], dim: int = 8, epochs: int = 20, rate: float = 0.3, seed: int = 7) -> ToxicityModel:
     """Fit the n-gram embeddings and the softmax together by AdaGrad.
 
     Without texts of both kinds the model gives every text the share of toxic ones.
@@ -166,7 +163,7 @@ def train(texts: list[str | None], toxic: list[int], passages_per_text: int = 15
     vocabulary: dict[str, int] = {}
     flat_words, owner = array("i"), array("i")
     for i, text in enumerate(texts):
-        for passage in passages(text, passages_per_text):
+        for passage in passages(text):
             flat_words.extend(vocabulary.setdefault(w, len(vocabulary)) for w in passage)
             flat_words.extend([-1] * (PASSAGE - len(passage)))
             owner.append(i)
@@ -239,7 +236,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Train on a sample of at most ``most_texts`` labelled documents, half of them of each kind where there are enough.
 
     The sample is chosen by a hash of ``key``, so it does not depend on how the
-    tables are stored. One task trains on it. Rows of ``labels`` whose label
+    tables are stored. One task trains on all passages of these documents. Rows of ``labels`` whose label
     isn't 0 or 1, or whose key is NULL or not in ``docs``, are not used.
     """
     known = labels.select(F.col(f"`{key}`").alias("k"), F.col(f"`{toxic}`").cast("int").alias("y")).filter("k IS NOT NULL").distinct()
