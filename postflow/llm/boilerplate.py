@@ -21,24 +21,16 @@ ERROR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 LINE = ("h", "g")
 """A line is known by two hashes, 96 bits together."""
 
-UNSPACED = (
-    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsBopomofo}\p{IsYi}]{2}"
-    r"|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\p{IsJavanese}\p{IsBalinese}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]{5}"
-)
-"""What counts as a word in scripts that put no spaces between words: about as many characters as their words have."""
 
-
-def _lines(docs: DataFrame, key: str, text: str, site: str, min_words: int) -> DataFrame:
-    """One small row per line that is long enough: its document, place, site and hashes."""
+def _lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
+    """One small row per line that isn't blank: its document, place, site and hashes."""
     rows = docs.select(
         F.col(f"`{key}`").alias("k"), F.xxhash64(F.col(f"`{text}`")).alias("t"), F.col(f"`{site}`").cast("string").alias("site"),
         F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("at", "line"),
     )
     line = F.trim(F.regexp_replace("line", r"[\s]+", " "))
     rows = rows.select("k", "t", "site", "at", line.alias("line"))
-    long = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_words - 1
-    long = long | (F.regexp_count("line", F.lit(UNSPACED)) >= min_words)
-    return rows.filter((F.col("line") != "") & long).select("k", "t", "site", "at", F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
+    return rows.filter("line != ''").select("k", "t", "site", "at", F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -67,20 +59,17 @@ def without(lines: Column, places: Column) -> Column:
 
 
 def remove_boilerplate(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 5, min_words: int = 3,
-    removed: str | None = None,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 5, removed: str | None = None,
 ) -> DataFrame:
     """``docs`` with lines that stand on ``min_sites`` sites or more removed from all but the first document that has them.
 
-    Lines are compared without outer and repeated white space; those of fewer
-    than ``min_words`` words are left alone, where scripts without spaces have
-    a word every few characters. "First" goes by the smallest
-    ``key``, a NULL one last. A document that is left without lines stays, with
+    Lines are compared without outer and repeated white space, however short they
+    are; blank ones are left alone. "First" goes by the smallest ``key``, a NULL one last. A document that is left without lines stays, with
     an empty text. NULL and empty texts stay as they are; rows equal in key and
     text are treated alike; a NULL site is no site. With ``removed``, a column
-    of that name says how many lines went.
+    of that name says how many lines went; it replaces one that ``docs`` has.
     """
-    lines = store(_lines(docs, key, text, site, min_words), "lines")[0]
+    lines = store(_lines(docs, key, text, site), "lines")[0]
     found = lines.join(shared_lines(lines, min_sites), list(LINE))
     here = F.struct(F.col("k").isNull(), "k", "t", "at")
     gone = found.filter(~here.eqNullSafe(F.col("first"))).groupBy("k", "t").agg(F.array_sort(F.collect_set("at")).alias("gone"))
@@ -88,7 +77,7 @@ def remove_boilerplate(
     joined = a.join(b, F.col(f"a.`{key}`").eqNullSafe(F.col("b.k")) & (F.xxhash64(F.col(f"a.`{text}`")) == F.col("b.t")), "left")
     body, places = F.col(f"a.`{text}`"), F.col("b.gone")
     rest = F.when(places.isNull(), body).otherwise(F.array_join(without(F.split(body, "\n"), places), "\n"))
-    columns = [rest.alias(c) if c == text else F.col(f"a.`{c}`") for c in docs.columns]
+    columns = [rest.alias(c) if c == text else F.col(f"a.`{c}`") for c in docs.columns if c != removed]
     if removed:
         columns.append(F.coalesce(F.size(places), F.lit(0)).alias(removed))
     return joined.select(*columns)
