@@ -15,16 +15,17 @@ not the one that replaying the merges would give.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 from math import log
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 SPACE = "▁"
 """How pieces write a space."""
@@ -101,8 +102,8 @@ class PieceAutomaton:
                 waiting.append(child)
         # No piece has a space after another character, so the best pieces before a word don't depend on the word.
         self.splits = not any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.pieces)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.past: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.past: dict[str, bytes] = {}
 
     def best(self, text: str) -> tuple[int, ...]:
         """The ids of the segmentation with the highest score. Among equals, the one with the longer last piece."""
@@ -136,19 +137,20 @@ class PieceAutomaton:
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text, NULL taken as empty. Like every word, the first has a space before it."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
+
+    def packed(self, text: str | None) -> bytes:
+        """:meth:`encode` as 32-bit integers one after the other, which join faster than lists."""
         if not text:
-            return []
-        if SPACE in text:
-            # A sign that stands for a space elsewhere: its own bytes keep the two apart.
-            sign = [self.bytes[b] for b in SPACE.encode()]
-            parts = [self._encode(part, i == 0) for i, part in enumerate(text.split(SPACE))]
-            return list(chain(parts[0], *((*sign, *part) for part in parts[1:])))
-        return self._encode(text, True)
-
-    def _encode(self, text: str, first: bool) -> list[int]:
+            return b""
+        # A sign that stands for a space elsewhere: its own bytes keep the two apart.
+        sign = array("i", [self.bytes[b] for b in SPACE.encode()]).tobytes()
+        return sign.join(self._packed(part, i == 0) for i, part in enumerate(text.split(SPACE)))
+
+    def _packed(self, text: str, first: bool) -> bytes:
         text = (SPACE if first else "") + text.replace(" ", SPACE)
         if not self.splits:
-            return list(self.best(text))
+            return array("i", self.best(text)).tobytes()
         # Cut before each run of spaces: "a  b c" is read as "a", "  b", " c".
         words = text.split(SPACE)
         stretches = [words[0]] if words[0] else []
@@ -167,8 +169,8 @@ class PieceAutomaton:
             self.known, self.past = {}, self.known
         known, past = self.known, self.past
         for stretch in set(stretches).difference(known):
-            known[stretch] = past.get(stretch) or self.best(stretch)
-        return list(chain.from_iterable(map(known.__getitem__, stretches)))
+            known[stretch] = past.get(stretch) or array("i", self.best(stretch)).tobytes()
+        return b"".join(map(known.__getitem__, stretches))
 
 
 class PieceDecoder:
@@ -185,15 +187,22 @@ class PieceDecoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1 if len(ids) else 0 :]
 
 
+def packed_ids(automaton: PieceAutomaton, texts: list[str | None]) -> pa.Array:
+    """The ids of each text, as one Arrow column."""
+    found = [automaton.packed(t) for t in texts]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """Texts as arrays of piece ids; NULL and empty texts give empty arrays."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = PieceAutomaton(shared.value)
         for texts in batches:
-            yield pd.Series([automaton.encode(t) for t in texts], dtype=object)
+            yield packed_ids(automaton, texts.to_pylist())
 
     return ids(text)
 
@@ -202,11 +211,11 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """Arrays of piece ids as the texts that they encode."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("string")
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(shared.value)
         for arrays in batches:
-            yield pd.Series([decoder.decode(a) for a in arrays], dtype=object)
+            yield pa.array(map(decoder.decode, arrays.to_pylist()), pa.string())
 
     return texts(ids)
 
@@ -216,3 +225,20 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text:
     spark = docs.sparkSession
     found = docs.select(F.col(f"`{key}`"), encode(spark, F.col(f"`{text}`"), vocabulary).alias("token_ids"))
     return found.select(f"`{key}`", "token_ids", F.size("token_ids").alias("n_tokens"))
+
+
+def encoded_and_back(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, token_ids, n_tokens, exact``: the ids of every text, and whether they decode to exactly that text, NULL taken as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton, decoder = PieceAutomaton(shared.value), PieceDecoder(shared.value)
+        for batch in batches:
+            texts = batch.to_pylist()
+            ids = packed_ids(automaton, texts)
+            exact = [decoder.decode(i) == (t or "") for i, t in zip(ids.to_pylist(), texts)]
+            yield pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    found = docs.select(F.col(f"`{key}`"), there_and_back(F.col(f"`{text}`")).alias("_found"))
+    return found.select(f"`{key}`", F.col("_found.ids").alias("token_ids"), F.size("_found.ids").alias("n_tokens"), F.col("_found.exact").alias("exact"))
