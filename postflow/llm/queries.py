@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import boilerplate, covertree, decontamination, hmm, licenses, maintext, merkle, packing, pieces, sharding, simhash, toxicity, whitening
+from postflow.session import work_dir
 from postflow.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -49,9 +50,8 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
-    vocabulary = pieces.read_vocabulary(pieces.default_path())
-    return pieces.encoded(read_table(spark, sf_dir, "documents"), vocabulary)
+    """Every document as SentencePiece ids, and whether they decode to exactly its text."""
+    return pieces.encoded_and_back(read_table(spark, sf_dir, "documents"), pieces.read_vocabulary(pieces.default_path()))
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,9 +66,11 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard, none over 64 MB of text."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sharding.assign_shards(docs, "doc_id", "n_bytes", SHARD_BYTES)
+    """Write all documents into shards, none over 64 MB of text, and return which document is in which."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("n_bytes", F.octet_length("text").cast("long"))
+    path = work_dir(spark, "shards")
+    sharding.write_shards(sharding.assign_shards(docs, "doc_id", "n_bytes", SHARD_BYTES), path)
+    return spark.read.parquet(path).select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")
 
 
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,19 +30,19 @@ def _prefix(bits: int | Column) -> Column:
 
 
 def assign_shards(rows: DataFrame, key: str, n_bytes: str, limit: int) -> DataFrame:
-    """``key, n_bytes, shard, shard_bytes, shard_rows`` for every row of ``rows``.
+    """``rows`` with ``shard, shard_bytes, shard_rows``, which replace columns of these names.
 
     ``shard`` is the prefix in binary digits, empty where one shard holds all.
     A row that is larger than the limit is a shard alone. Half of the bits hash
     the key; those beyond hash the row's place, so that rows of one key, or equal
-    rows, can be split too. A NULL size counts as 0 and stays NULL.
+    rows, can be split too. A NULL size counts as 0.
     """
     if limit < 1:
         raise ValueError("limit must be positive")
     by_key = F.expr("shiftleft(shiftrightunsigned(xxhash64(k), 32), 31)")
     by_place = F.expr("shiftrightunsigned(xxhash64(monotonically_increasing_id()), 33)")
-    slim = rows.select(F.col(f"`{key}`").alias("k"), F.col(f"`{n_bytes}`").alias("b"))
-    left = store(slim.select("k", "b", by_key.bitwiseOR(by_place).alias("h")), "hashed")[0]
+    whole = rows.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("k"), F.col(f"`{n_bytes}`").cast("long").alias("b"))
+    left = store(whole.select("row", "b", by_key.bitwiseOR(by_place).alias("h")), "hashed")[0]
     total = left.agg(F.sum("b")).first()[0] or 0
     first, depth = 0, min(BITS, ceil(log2(max(1, total / limit))) + SPARE)
     done: list[DataFrame] = []
@@ -52,12 +52,21 @@ def assign_shards(rows: DataFrame, key: str, n_bytes: str, limit: int) -> DataFr
         done.append(placed.filter("bits IS NOT NULL"))
         if depth == BITS or directory.filter("bits IS NULL").isEmpty():
             break
-        left = store(placed.filter("bits IS NULL").select("k", "b", "h"), "oversized")[0]
+        left = store(placed.filter("bits IS NULL").select("row", "b", "h"), "oversized")[0]
         first, depth = depth + 1, min(BITS, depth + 8)
     digits = F.lpad(F.bin(F.call_function("shiftrightunsigned", F.col("h"), F.lit(BITS) - F.col("bits"))), F.col("bits"), F.lit("0"))
-    return reduce(DataFrame.unionByName, done).select(
-        F.col("k").alias(key), F.col("b").alias(n_bytes), F.when(F.col("bits") == 0, "").otherwise(digits).alias("shard"), "shard_bytes", "shard_rows"
-    )
+    found = reduce(DataFrame.unionByName, done).withColumn("shard", F.when(F.col("bits") == 0, "").otherwise(digits))
+    added = ["shard", "shard_bytes", "shard_rows"]
+    return found.select(*[F.col(f"row.`{c}`") for c in rows.columns if c not in added], *added)
+
+
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write rows with their shards as Parquet, each shard in a folder of its own: ``path/prefix=b<digits>``.
+
+    A task writes a shard as a whole, as it fits the limit.
+    """
+    named = assigned.withColumn("prefix", F.concat(F.lit("b"), "shard"))
+    named.repartition("prefix").write.partitionBy("prefix").parquet(path)
 
 
 def _directory(rows: DataFrame, first: int, depth: int, limit: int) -> DataFrame:

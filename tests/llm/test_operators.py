@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -131,19 +133,21 @@ def test_shared_lines_stay_in_the_first_document(spark, odd, none):
     rows = [(i, f"own line number {i}\nshared by many sites\n a b", f"s{i % 6}") for i in range(12)] + [(20, "on four sites only", f"s{i}") for i in range(4)]
     found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed="gone").collect()
     assert {r.doc_id: r.text for r in found if r.doc_id < 12} == {
-        i: f"own line number {i}\n" + ("shared by many sites\n" if i == 0 else "") + " a b" for i in range(12)
+        i: f"own line number {i}" + ("\nshared by many sites\n a b" if i == 0 else "") for i in range(12)
     }
-    assert all(r.gone == (0 < r.doc_id < 12) for r in found)
+    assert all(r.gone == (2 if 0 < r.doc_id < 12 else 0) for r in found)
     assert sorted(map(str, boilerplate.remove_boilerplate(odd).collect())) == sorted(map(str, odd.collect()))
     assert boilerplate.remove_boilerplate(none).columns == none.columns
 
 
-def test_shared_lines_in_scripts_without_spaces(spark):
-    shared = ["版权所有未经许可不得转载", "このサイトについてのお問い合わせ", "สงวนลิขสิทธิ์ตามกฎหมายทุกประการ"]
-    short = ["首页", "ホーム", "หน้าแรก", "https://example.org/a/long/address"]
-    rows = [(i, "\n".join([*shared, *short]), f"s{i}") for i in range(6)]
-    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert {r.doc_id: r.text for r in found} == {i: "\n".join(short if i else [*shared, *short]) for i in range(6)}
+def test_short_lines_are_shared_lines_too(spark):
+    shared = ["Read more", "首页", "  x", "this line is on enough sites for a sketch to decide"]
+    rows = [(i, "\n".join([*shared, "", f"own {i // 2}", "four"[: i % 4 + 1]]), f"s{i % 12}") for i in range(24)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed="source").collect()
+    assert {r.doc_id: r.text for r in found} == {
+        i: "\n".join([*(shared if i == 0 else []), "", f"own {i // 2}", "four"[: i % 4 + 1]]) for i in range(24)
+    }
+    assert {r.source for r in found if r.doc_id} == {4}
 
 
 @pytest.fixture(scope="module")
@@ -159,7 +163,9 @@ def test_pieces_round_trip(spark, odd, none, vocabulary):
     found = pieces.encoded(odd, vocabulary)
     back = found.select(pieces.decode(spark, F.col("token_ids"), vocabulary).alias("t"))
     assert sorted(r.t for r in back.collect()) == sorted(t or "" for _, t, *_ in ODD)
-    assert pieces.encoded(none, vocabulary).count() == 0
+    both = pieces.encoded_and_back(odd, vocabulary)
+    assert both.filter("exact").drop("exact").exceptAll(found).isEmpty() and both.filter("exact").count() == len(ODD)
+    assert pieces.encoded(none, vocabulary).count() == pieces.encoded_and_back(none, vocabulary).count() == 0
 
 
 def test_pieces_have_the_best_score(vocabulary):
@@ -211,6 +217,39 @@ def test_main_text_of_unseen_layout_mixes(spark):
     assert found[100] == found[101] == ""
 
 
+@pytest.mark.parametrize(("page", "blocks"), [
+    ("<p title=don't>First.</p><p>It's the second.</p>", ["First.", "It's the second."]),
+    ('<p>one <img alt="5" tall"> two</p><p>three', ["one two", "three"]),
+    ('<p class="a > b" id=\'c > d\'>one</p>', ["one"]),
+    ('<p title="never closed>one</p><p>two</p>', ["one", "two"]),
+    ("a<!-->b<!-- x > y -->c<!-- d", ["abc"]),
+    ("1 < 2 <b", ["1 < 2 <b"]),
+    ("<i>a<div>b</i>c</div>", ["a", "bc"]),
+])
+def test_broken_markup_keeps_its_text(page, blocks):
+    assert [b.text for b in maintext.read_blocks(page)] == blocks
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='a'>" * 100_000 + "text" + "</div>" * 100_000, "<p>text" * 100_000, "<a <b " * 100_000, "<b>" * 50_000 + "<hr>text</i>" * 50_000,
+    '<a b=">"' * 100_000, "<select>" + "<option>text" * 100_000, "<b>" + "<div>text</b>" * 100_000,
+])
+def test_long_broken_pages_take_seconds(page):
+    began = time.process_time()
+    maintext.read_blocks(page, frozenset())
+    assert time.process_time() - began < 20
+
+
+def test_labels_of_blocks_are_the_best_as_a_whole():
+    rng = random.Random(11)
+    for _ in range(50):
+        field = maintext.PageField({f: rng.uniform(-2, 2) for f in "abc"}, rng.uniform(-1, 1))
+        blocks = [maintext.Block("x", tuple(rng.sample("abc", 2))) for _ in range(rng.randint(1, 7))]
+        total = lambda labels: sum(s for s, y in zip(field.scores(blocks), labels) if y) + field.same * sum(a == b for a, b in zip(labels, labels[1:]))
+        best = max(total(labels) for labels in itertools.product([False, True], repeat=len(blocks)))
+        assert total(field.decode(blocks)) == pytest.approx(best)
+
+
 def test_test_items_are_cut_out_of_documents(spark, odd, none):
     own = " ".join(f"w{i}" for i in range(30))
     item = "What is, in short, the capital of Örtland"
@@ -246,6 +285,15 @@ def test_shards_fit_their_limit(spark, odd):
     assert sharding.assign_shards(sized.limit(0), "doc_id", "score", 5).count() == 0
 
 
+def test_whole_rows_are_written_by_shard(spark, odd, tmp_path):
+    assigned = sharding.assign_shards(odd.withColumn("shard", F.length("text")), "doc_id", "shard", 20)
+    assert assigned.columns == [*odd.columns, "shard", "shard_bytes", "shard_rows"]
+    sharding.write_shards(assigned, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(map(str, written.select(odd.columns).collect())) == sorted(map(str, odd.collect()))
+    assert written.select("prefix", "shard").distinct().count() == written.select("shard").distinct().count() > 1
+
+
 def test_license_templates(spark):
     templates = {"x": "made by {{2}} in [[the year]] 2020", "cc": "cc by"}
     texts = ["Made by A B in 2020.", "made by a in the year 2020", "made by a b c in 2020", "made by in the 2020", "CC-BY, cc by\ncc", "", None]
@@ -268,5 +316,7 @@ def test_toxicity_learns_spellings(spark, odd, none):
     right = (scores >= 0.7) == np.array([y == 1 for *_, y in rows[300:]])
     assert right.mean() >= 0.95
     assert all(0 <= r.s <= 1 for r in odd.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect())
+    late = [clean() * 30 + " " + insult() + " " + clean() if y else clean() for *_, y in rows[:200]]
+    assert (toxicity.train(late, [y for *_, y in rows[:200]]).scores(late) >= 0.7).tolist() == [y == 1 for *_, y in rows[:200]]
     untaught = toxicity.fit(none, docs)
     assert len(set(untaught.scores(["a", "", None]))) == 1
