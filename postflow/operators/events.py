@@ -10,6 +10,7 @@ from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS
 
 OFFSET_BLOCK = 1 << 20
 DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 
 def late_messages(messages: DataFrame, delay_us: int = 600_000_000, carried: DataFrame | None = None, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -38,6 +39,27 @@ def late_messages(messages: DataFrame, delay_us: int = 600_000_000, carried: Dat
     return late.select("partition", "offset", "timestamp", (F.col("_high") - F.col("_us")).cast("bigint").alias("behind_us"))
 
 
+def without_follower(events: DataFrame, followers: DataFrame, key: str, at: str, follower_at: str, delay: str) -> DataFrame:
+    """The rows of ``events`` after which no row of ``followers`` with the same key comes within ``delay``, both ends included.
+
+    The next follower is looked for within the hour, and where there is none it is
+    the first of a later hour. So a key that is on very many rows is shared out by
+    hours, and no pairs are made.
+    """
+    both = events.select(key, F.struct(*events.columns).alias("_event"), F.col(at).alias("_at"), F.lit(None).cast("timestamp").alias("_next")).unionByName(
+        followers.select(key, F.lit(None).alias("_event"), F.col(follower_at).alias("_at"), F.col(follower_at).alias("_next"))
+    )
+    both = both.withColumn("_hour", F.floor(F.unix_micros("_at") / HOUR_US))
+    # From the latest to the earliest, the smallest time so far is the nearest one; equal times see each other.
+    nearest = F.min("_next").over(Window.partitionBy(key, "_hour").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    waiting = both.withColumn("_near", nearest).filter("_event IS NOT NULL")
+    hours = both.groupBy(key, "_hour").agg(F.min("_next").alias("_first"))
+    later = F.min("_first").over(Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1))
+    found = waiting.join(hours.select(key, "_hour", later.alias("_later")), [key, "_hour"])
+    in_time = F.coalesce(F.coalesce("_near", "_later") <= F.col("_at") + F.expr(f"INTERVAL {delay}"), F.lit(False))
+    return found.filter(~in_time).select("_event.*")
+
+
 def high_marks(messages: DataFrame) -> DataFrame:
     """``partition, high_us``: the largest create time seen per partition."""
     return messages.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("high_us"))

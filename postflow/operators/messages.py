@@ -219,7 +219,8 @@ def json_candidates(text: Column) -> Column:
     """Array of VARIANT values: ``[value]`` for an object, the elements of an array, NULL otherwise.
 
     The text is parsed as the first element of an array with an end mark, as
-    text after a value would otherwise go unread; with it, there is no value.
+    text after a value would otherwise go unread; with it, there is no value. An
+    object that repeats a key has the last value, whatever the session's settings.
     """
 
     def with_value(v: Column) -> Column:
@@ -233,7 +234,45 @@ def json_candidates(text: Column) -> Column:
         return F.when(whole & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
 
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    return let(let(marked, only_value), with_value)
+    return F.coalesce(let(let(marked, only_value), with_value), _candidates_with_repeated_keys(text))
+
+
+def _element_texts(text: Column) -> Column:
+    """The elements of a JSON array as texts, NULL if it is none; those that aren't objects become ``null``."""
+    # A string that begins like an object gets a mark in front, so that it isn't taken for one.
+    marked = F.regexp_replace(text, r'([\[,][ \t\r\n]*")([ \t\r\n]*\{)', "$1!$2")
+    texts = F.transform(F.from_json(marked, "array<string>", _STRICT), lambda e: F.when(e.startswith("{"), e).otherwise("null"))
+    return F.when(text.rlike("^[ \\t\\r\\n]*\\[") & ends_after_value(text), texts)
+
+
+def _candidates_with_repeated_keys(text: Column) -> Column:
+    """:func:`json_candidates` of texts in which an object repeats a key, which Spark's VARIANT parser may refuse."""
+
+    def last_values(entries: Column) -> Column:
+        names = F.transform(entries, lambda e: e["key"])
+        last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+        return F.to_variant_object(F.map_from_entries(last))
+
+    def as_variant(e: Column) -> Column:
+        fields = F.map_entries(F.from_json(e, "map<string,variant>", _STRICT))
+        return F.coalesce(F.when(F.size(fields) > 0, let(fields, last_values)), F.try_parse_json(e))
+
+    objects = F.when(text.rlike("^[ \\t\\r\\n]*\\{") & ends_after_value(text), F.array(text)).otherwise(_element_texts(text))
+    return F.transform(objects, as_variant)
+
+
+def split_arrays(df: DataFrame, column: str = "value", keep: Iterable[str] = ("topic", "partition", "offset")) -> DataFrame:
+    """Each element of a payload that is a JSON array as a payload of its own: ``keep, element, whole, value``.
+
+    All elements are numbered from 0, and those that aren't objects become ``null``.
+    Numbers become strings, which the contract takes alike and which keep their
+    digits. Any other payload stays as it is, as element 0 and ``whole``.
+    """
+    text = F.col(column).cast("string")
+    parts = F.when(ends_after_value(text), _element_texts(quoted_numbers(text)))
+    found = df.select(*keep, text.alias("_text"), parts.alias("_parts"))
+    split = found.select(*keep, F.col("_parts").isNull().alias("whole"), F.posexplode(F.coalesce("_parts", F.array("_text"))).alias("element", "value"))
+    return split.select(*keep, "element", "whole", "value")
 
 
 def json_candidates_as_written(text: Column) -> Column:

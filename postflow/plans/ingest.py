@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import profiles as P
 from postflow.operators import sampling as S
-from postflow.operators.messages import encode_json, validate
+from postflow.operators.messages import encode_json, split_arrays, validate
 from postflow.plans.source import SOURCE_COLUMNS
 from postflow.schema import RECORD_FIELDS
 from postflow.session import store, table_path, work_dir
@@ -67,6 +67,27 @@ def ingest_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accepted
 
 
+def import_bulk(messages: DataFrame, topic_dir: str, quarantine_dir: str, topic: str = "pin_posts") -> DataFrame:
+    """Split bulk uploads into posts, publish the valid ones and quarantine the rest with reasons; return the published posts.
+
+    In the quarantine, ``element`` is NULL for a message that was refused as a whole.
+    """
+    place = ("topic", "partition", "offset", "element")
+    accepted, rejected = validate(split_arrays(messages), keep=(*place, "whole"))
+    accepted, _ = store(accepted.drop("whole"), "bulk-posts")
+    unusable = F.exists("reasons", lambda r: r.isin("not_json", "not_object"))
+    element = F.when(~(F.col("whole") & unusable), F.col("element")).alias("element")
+    append_table(rejected.select("topic", "partition", "offset", element, "reasons"), table_path(quarantine_dir, "rejected_posts"))
+    write_topic(encode_json(accepted.withColumn("place", F.struct(*place)), keep=("place",)), topic, location=topic_dir, order_by="place")
+    return accepted
+
+
+def bulk_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring bulk uploads into the post topic, one message per valid post."""
+    out = work_dir(spark, "bulk-import")
+    return import_bulk(read_table(spark, sf_dir, "bulk_messages"), f"{out}/topic", f"{out}/quarantine")
+
+
 def ingest_rejection_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rejected requests carry each reason."""
     _, rejected = judged_requests(spark, sf_dir)

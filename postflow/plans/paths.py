@@ -1,15 +1,24 @@
-"""The batch path from topic to serving table, and its comparison with the stream path."""
+"""The batch path from topic to serving table, its comparison with the stream path, and history for a live table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.operators.cleaning import clean
 from postflow.operators.differences import differences
 from postflow.operators.landing import text_records
+from postflow.operators.messages import decode
+from postflow.operators.sampling import group_positions
+from postflow.plans.cleaning import clean_batch
 from postflow.plans.serving import latest_posts, replace_serving
 from postflow.plans.streams import stream_latest_per_pin, topic_path, twice
-from postflow.session import work_dir
+from postflow.plans.topic import ARCHIVER
+from postflow.schema import RECORD_FIELDS, STREAM_LAYOUT
+from postflow.session import store, work_dir
+from postflow.sinks.tables import append_table
 from postflow.sources.landing import read_archived_messages
+from postflow.sources.tables import read_table
+from postflow.sources.topic import from_offsets
 from postflow.streaming import jobs as J
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset", "element")
@@ -28,3 +37,19 @@ def path_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posts on which the batch path and the stream path disagree after the same messages, and in which columns."""
     batch, stream = archive_then_refresh(spark, sf_dir), stream_latest_per_pin(spark, sf_dir)
     return differences(batch, stream, status="status", columns="differing_columns", names=("batch_only", "stream_only", "differs"))
+
+
+def backfill(live: DataFrame, archived: DataFrame, path: str) -> DataFrame:
+    """Append to the live table at ``path`` each distinct archived row that ``live``, its content, lacks; return these rows."""
+    missing, _ = store(archived.subtract(live), "backfill")
+    append_table(missing, path)
+    return missing
+
+
+def history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give a live table that was started at the archiver's positions the history that only the archive has."""
+    path = f"{work_dir(spark, 'live-table')}/posts"
+    positions = group_positions(read_table(spark, sf_dir, "offset_commits"), ARCHIVER)
+    loaded = decode(from_offsets(read_table(spark, sf_dir, "pin_messages"), positions))
+    append_table(clean(loaded.select(*RECORD_FIELDS), STREAM_LAYOUT), path)
+    return backfill(spark.read.parquet(path), clean_batch(spark, sf_dir).select(*STREAM_LAYOUT), path)

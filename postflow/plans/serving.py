@@ -12,8 +12,9 @@ from postflow.operators.landing import landing_records
 from postflow.operators.messages import with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS
 from postflow.session import store, work_dir
+from postflow.sinks.buckets import create_buckets, read_buckets, upsert_buckets
 from postflow.sinks.preview import preview
-from postflow.sinks.tables import read_latest, upsert, write_snapshot, write_version
+from postflow.sinks.tables import read_latest, write_snapshot, write_version
 from postflow.sources.tables import read_table
 
 
@@ -108,11 +109,9 @@ def replace_serving(spark: SparkSession, sf_dir: str, new_rows: DataFrame) -> Da
 def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a refresh into the serving table by post id without truncating it."""
     serving = work_dir(spark, "serving-upsert")
-    write_version(_serving(spark, sf_dir), serving)
-    new_rows, _ = store(refreshed_rows(read_table(spark, sf_dir, "landed_objects")), "refreshed")
-    current = read_latest(spark, serving)
-    write_version(upsert(current, new_rows, ["unique_id"]), serving)
-    return read_latest(spark, serving).select(*BATCH_LAYOUT)
+    create_buckets(_serving(spark, sf_dir), serving, ["unique_id"])
+    upsert_buckets(store(refreshed_rows(read_table(spark, sf_dir, "landed_objects")), "refreshed")[0], serving)
+    return read_buckets(spark, serving).select(*BATCH_LAYOUT)
 
 
 def topic_latest(spark: SparkSession, sf_dir: str) -> DataFrame:

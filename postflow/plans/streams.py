@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from postflow.schema import BROKER_COLUMNS, RECORD_FIELDS, STREAM_LAYOUT
 from postflow.session import table_path, work_dir
-from postflow.sinks.tables import read_batches, read_latest
+from postflow.sinks.buckets import read_buckets
+from postflow.sinks.tables import read_batches
 from postflow.sources.landing import read_json_records
+from postflow.sources.tables import stream_glob
 from postflow.streaming import jobs as J
 from pyspark.sql import types as T
 
@@ -116,7 +118,20 @@ def stream_latest_per_pin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest cleaned version of every post, upserted batch by batch."""
     work = work_dir(spark, "latest-per-pin")
     twice(lambda: J.latest_per_pin(spark, topic_path(sf_dir), f"{work}/table", f"{work}/checkpoint"))
-    return read_latest(spark, f"{work}/table")
+    return read_buckets(spark, f"{work}/table")
+
+
+def undelivered_requests(spark: SparkSession, sf_dir: str, delay: str = "7 days") -> DataFrame:
+    """Accepted API requests whose post never appeared on the topic in time."""
+    work = work_dir(spark, "deliveries")
+    path = table_path(sf_dir, "post_requests")
+
+    def run():
+        requests = spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_glob(path))
+        J.note_deliveries(requests, J.topic_stream(spark, topic_path(sf_dir)), f"{work}/posts", f"{work}/checkpoint")
+
+    twice(run)
+    return J.undelivered(spark, f"{work}/posts", delay)
 
 
 def stream_late_messages(spark: SparkSession, sf_dir: str, delay_us: int = 600_000_000) -> DataFrame:

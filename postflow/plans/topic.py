@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from postflow.operators import profiles as P
 from postflow.operators import sampling as S
 from postflow.operators.landing import archive_coverage as coverage
-from postflow.operators.messages import encode_json
-from postflow.session import table_path, work_dir
+from postflow.operators.messages import encode_json, utf8_text
+from postflow.operators.ranking import rank_rows
+from postflow.session import store, table_path, work_dir
+from postflow.sinks.objects import write_objects
 from postflow.sinks.tables import append_table
 from postflow.sinks.topic import write_topic
+from postflow.sources.landing import read_objects
 from postflow.sources.tables import read_table
-from postflow.sources.topic import log_end, read_topic
+from postflow.sources.topic import from_offsets, log_end, read_topic
 
 ARCHIVER = "archiver"
 
@@ -65,7 +68,7 @@ def object_key_naming(spark: SparkSession, sf_dir: str, n: int = 202) -> DataFra
 
 def archive_topic_capped(spark: SparkSession, sf_dir: str, n: int = 202) -> DataFrame:
     """Store the next n messages as numbered JSON objects, then commit the group's new positions."""
-    store = work_dir(spark, "landing-capped")
+    target = work_dir(spark, "landing-capped")
     taken = _take(spark, sf_dir, n).checkpoint(eager=True)
     named = S.with_object_key(taken)
     objects = named.select(
@@ -75,9 +78,44 @@ def archive_topic_capped(spark: SparkSession, sf_dir: str, n: int = 202) -> Data
         "partition",
         "offset",
     )
-    objects.write.mode("errorifexists").parquet(store)
-    append_table(S.next_positions(taken, ARCHIVER), table_path(store + "-commits", "offset_commits"))
-    return spark.read.parquet(store).select("object_key", "partition", "offset", "body")
+    objects.write.mode("errorifexists").parquet(target)
+    append_table(S.next_positions(taken, ARCHIVER), table_path(target + "-commits", "offset_commits"))
+    return spark.read.parquet(target).select("object_key", "partition", "offset", "body")
+
+
+def next_object_number(objects: DataFrame) -> int:
+    """The number after the largest that an object of the landing zone has."""
+    number = F.regexp_extract("object_key", r"^api_data/(0|[1-9][0-9]*)\.json\z", 1).try_cast("decimal(38,0)")
+    largest = objects.agg(F.max(number)).first()[0]
+    return 0 if largest is None else int(largest) + 1
+
+
+def archive_objects(messages: DataFrame, positions: DataFrame, first: int, path: str, commits: str) -> DataFrame:
+    """Store every message at or after its partition's position as a numbered object, then commit the new positions.
+
+    Numbers follow partition and offset order, from ``first``. Returns the objects
+    as stored: ``object_key, partition, offset, body``. If a write fails, neither
+    objects nor positions stay behind; without new messages nothing is written.
+    """
+    spark = messages.sparkSession
+    due = from_offsets(messages.filter("value IS NOT NULL"), positions)
+    due = due.select("topic", "partition", "offset", F.struct("partition", "offset").alias("_place"), utf8_text(F.col("value")).alias("body"))
+    numbered, _ = store(rank_rows(due, "_place").withColumn("number", F.col("position") + first), "numbered-messages")
+    count = numbered.count()
+    named = numbered.select(F.concat(F.lit("api_data/"), F.col("number").cast("string"), F.lit(".json")).alias("object_key"), "partition", "offset")
+    if not count:
+        return named.withColumn("body", F.lit(None).cast("string"))
+    write_objects(numbered, path, first, count)
+    append_table(S.next_positions(numbered, ARCHIVER), commits)
+    return named.join(read_objects(spark, path).select("object_key", "body"), "object_key")
+
+
+def archive_named_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all that the archiver has not stored yet, one object per message, continuing the landing zone's numbers."""
+    work = work_dir(spark, "named-objects")
+    positions = S.group_positions(_commits(spark, sf_dir), ARCHIVER)
+    first = next_object_number(read_table(spark, sf_dir, "landed_objects"))
+    return archive_objects(_messages(spark, sf_dir), positions, first, f"{work}/landing", table_path(work, "offset_commits"))
 
 
 def hourly_topic_volume_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ def own(path: str) -> str:
     return path
 
 
+def is_own(path: str) -> bool:
+    """Whether this process made a folder and has not deleted it."""
+    return path in _OWN
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made (see :func:`own`); any other path is refused."""
     if path not in _OWN:

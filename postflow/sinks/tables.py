@@ -15,8 +15,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.session import delete_own, own
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -78,47 +76,6 @@ def write_snapshot(df: DataFrame, root: str, key: Sequence[str] | None = None, o
     return write_version(df, root)
 
 
-def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into ``current`` by ``key``: matching rows are replaced, others stay.
-
-    Rows of ``current`` whose key is NULL never match. An anti join plus a union:
-    one shuffle of both sides on the key.
-    """
-    key = list(key)
-    kept = current.join(updates.select(*key).filter(F.col(key[0]).isNotNull()).distinct(), key, "left_anti")
-    return kept.select(*current.columns).unionByName(updates.select(*current.columns))
-
-
-def write_upsert(updates: DataFrame, root: str, key: Sequence[str]) -> int:
-    """Upsert ``updates`` into the versioned table at ``root``, made where there is none, and commit a new version."""
-    spark = updates.sparkSession
-    if not list_versions(spark, root):
-        return write_version(updates, root)
-    return write_version(upsert(read_latest(spark, root), updates, key), root)
-
-
-def upsert_writer(root: str, key: Sequence[str]):
-    """A micro-batch handler that upserts each batch into the versioned table at ``root``.
-
-    A replayed batch replaces its rows with the same ones. Every batch writes the
-    table anew, so choose triggers to suit its size. Of the versions that this
-    handler wrote, the newest two stay, one for readers that have just begun.
-    """
-    written: list[str] = []
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()  # used twice by the merge, and costly to compute again
-        try:
-            version = write_upsert(df, root, key)
-        finally:
-            df.unpersist()
-        written.append(own(f"{root.rstrip('/')}/v={version}"))
-        if len(written) > 2:
-            delete_own(df.sparkSession, written.pop(0))
-
-    return write
-
-
 def append_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Store the rows of micro-batch ``batch_id`` exactly once, replacing an earlier attempt of it."""
     (

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.operators import events as E
 from postflow.operators import profiles as P
 from postflow.operators.cleaning import clean, dedupe, dedupe_within_watermark
-from postflow.operators.messages import utf8_text, with_records
+from postflow.operators.messages import utf8_text, validate, with_records
 from postflow.schema import BATCH_LAYOUT, RECORD_FIELDS, STREAM_LAYOUT
-from postflow.sinks.tables import BATCH_COLUMN, append_batch, stored_batches, upsert_writer
+from postflow.sinks.buckets import bucket_writer
+from postflow.sinks.tables import BATCH_COLUMN, append_batch, read_batches, stored_batches
 from postflow.sources.topic import read_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -154,13 +155,13 @@ def latest_per_pin(spark: SparkSession, topic: str, target: str, checkpoint: str
     """Keep the latest cleaned version per post: a stateful max per key, changed keys upserted each batch.
 
     The aggregation state holds one row per post; update mode emits only the
-    keys a batch changed. ``target`` is a versioned table with one row per post.
+    keys a batch changed. ``target`` is a bucketed table with one row per post.
     """
     recs = E.cleaned_records(stream_records(topic_stream(spark, topic, max_files_per_trigger, options)))
     order = F.struct("timestamp", "partition", "offset", "element")
     row = F.struct(*[F.col(c) for c in BATCH_LAYOUT], F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset"))
     latest = recs.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.max_by(row, order).alias("r"))
-    return to_batches(latest.select("r.*"), upsert_writer(target, ["unique_id"]), checkpoint, output_mode="update")
+    return to_batches(latest.select("r.*"), bucket_writer(target, ["unique_id"]), checkpoint, output_mode="update")
 
 
 def late_messages(spark: SparkSession, topic: str, target: str, state: str, checkpoint: str, delay_us: int = 600_000_000, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
@@ -190,6 +191,30 @@ def late_messages(spark: SparkSession, topic: str, target: str, state: str, chec
     return to_batches(msgs, handle, checkpoint)
 
 
+def accepted_posts(rows: DataFrame, column: str, keep: tuple[str, ...], check_utf8: bool = True) -> DataFrame:
+    """``keep`` and a digest of all typed fields of every payload that fulfils the contract."""
+    accepted, _ = validate(rows, column, keep, check_utf8)
+    return accepted.select(*keep, F.unhex(F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256)).alias("post"))
+
+
+def note_deliveries(requests: DataFrame, messages: DataFrame, target: str, checkpoint: str) -> None:
+    """Take in what is new on two streams, the API's requests and the topic, for :func:`undelivered`.
+
+    Both are kept under ``target`` by micro-batch. So a request waits there across
+    restarts, and neither side's order of arrival matters.
+    """
+    sides = {"requests": accepted_posts(requests, "body", ("request_id", "received_at"), check_utf8=False), "messages": accepted_posts(messages, "value", ("timestamp",))}
+    for name, posts in sides.items():
+        write = batch_table_writer(f"{target}/{name}")
+        to_batches(posts, lambda df, batch_id, write=write: write(df.distinct(), batch_id), f"{checkpoint}/{name}")
+
+
+def undelivered(spark: SparkSession, target: str, delay: str = "7 days") -> DataFrame:
+    """``request_id, received_at`` of accepted requests whose post did not appear on the topic within ``delay``."""
+    requests = read_batches(spark, f"{target}/requests").distinct()
+    return E.without_follower(requests, read_batches(spark, f"{target}/messages").distinct(), "post", "received_at", "timestamp", delay).drop("post")
+
+
 def partial_aggregates(spark: SparkSession, topic: str, target: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame], decode: bool = True, max_files_per_trigger: int | None = None, options: KafkaOptions = None) -> StreamingQuery:
     """Store ``partial(batch)`` for every micro-batch; readers merge the partials into the final result."""
     msgs = topic_stream(spark, topic, max_files_per_trigger, options)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
 from pyspark.sql import functions as F
 
 from postflow.schema import BROKER_SCHEMA, RECORD_FIELDS
-from postflow.sinks.tables import list_versions, read_batches, read_latest, upsert_writer
+from postflow.sinks.buckets import bucket_writer, read_buckets
+from postflow.sinks.tables import read_batches
 from postflow.streaming import jobs as J
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
@@ -97,16 +99,17 @@ def test_latest_per_pin_keeps_newest_timestamp(spark):
     publish(spark, topic, [(0, 0, 10, post(1, fc="1")), (0, 1, 20, post(1, fc="2"))])
     publish(spark, topic, [(0, 2, 5, post(1, fc="3")), (0, 3, 30, post(2, fc="4"))])
     J.latest_per_pin(spark, topic, f"{work}/t", f"{work}/ck", max_files_per_trigger=1)
-    got = {r["unique_id"]: (r["follower_count"], r["last_offset"]) for r in read_latest(spark, f"{work}/t").collect()}
+    got = {r["unique_id"]: (r["follower_count"], r["last_offset"]) for r in read_buckets(spark, f"{work}/t").collect()}
     assert got == {"unique_id-1": (2, 1), "unique_id-2": (4, 3)}
 
 
 def test_upserted_table_has_one_row_per_key_after_every_batch(spark, tmp_path):
-    write, root = upsert_writer(f"{tmp_path}/t", ["k"]), f"{tmp_path}/t"
+    write, root = bucket_writer(f"{tmp_path}/t", ["k"]), f"{tmp_path}/t"
     batches = [[("a", 1), ("b", 1)], [("b", 2), ("c", 2)], [("b", 2), ("c", 2)], [("a", 3)]]
     seen = {}
     for i, rows in zip([0, 1, 1, 2], batches):  # the second batch is replayed
         write(spark.createDataFrame(rows, "k string, v int"), i)
         seen |= dict(rows)
-        assert sorted(map(tuple, read_latest(spark, root).collect())) == sorted(seen.items())
-    assert list_versions(spark, root) == [3, 4]
+        assert sorted(map(tuple, read_buckets(spark, root).collect())) == sorted(seen.items())
+    # The folders of three keys, and the last one that was replaced.
+    assert len(glob.glob(f"{root}/data/*/_bucket=*")) == 4
