@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.json import has_rewritten_numbers, let, quoted_numbers, value_kind
+from postflow.functions.json import has_rewritten_numbers, kind_of_schema, let, quoted_numbers, value_kind
 from postflow.schema import RECORD_FIELDS, STREAM_RECORD
 
 RECORDS = T.ArrayType(STREAM_RECORD)
@@ -92,39 +92,11 @@ def _integer_value(value: Column, kind: Column, target: str) -> Column:
     )
 
 
-def _judge_field(field: str, text: Column):
-    """Lambda judging one field value of payload ``text``: ``struct(reason, value)``; reason NULL when the field is fine."""
-
-    def judge(value: Column) -> Column:
-        def with_kind(kind: Column) -> Column:
-            if field == "index":
-                ok, typed = _integer_ok(value, kind, "bigint", None), _integer_value(value, kind, "bigint")
-            elif field == "downloaded":
-                ok = _integer_ok(value, kind, "int", (INT32_MIN, INT32_MAX))
-                typed = _integer_value(value, kind, "int")
-            else:
-                ok, typed = kind.isin("string", "integer", "double"), F.try_variant_get(value, "$", "string")
-                # Numbers keep the digits of the payload, which a parsed value has lost.
-                written = F.from_json(quoted_numbers(text), f"struct<`{field}`: string>")[field]
-                typed = F.when((kind == "double") | ((kind == "integer") & (typed == "0")), written).otherwise(typed)
-            reason = (
-                F.when(kind.isNull(), F.lit(f"missing:{field}"))
-                .when(kind == "null", F.lit(f"null:{field}"))
-                .when(~ok, F.lit(f"type:{field}"))
-            )
-            return F.struct(reason.alias("reason"), typed.alias("value"))
-
-        return let(value_kind(value), with_kind)
-
-    return judge
-
-
-# The record fields as JSON values of any kind, plus the raw text of payloads that are not JSON.
-VARIANT_RECORD = T.StructType(
-    [T.StructField(f, T.VariantType(), True) for f in RECORD_FIELDS] + [T.StructField("_corrupt", T.StringType(), True)]
+# The record fields as JSON values of any kind, and a mark for what follows the payload.
+VARIANT_RECORDS = T.ArrayType(
+    T.StructType([T.StructField(f, T.VariantType(), True) for f in RECORD_FIELDS] + [T.StructField("_end", T.BooleanType(), True)])
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT}
 
 
 def ends_after_value(text: Column) -> Column:
@@ -133,39 +105,47 @@ def ends_after_value(text: Column) -> Column:
     return F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == "end"), F.lit(False))
 
 
-def judge_contract(text: Column, usable: Column) -> Column:
-    """``struct(reasons, fields)`` for one payload, parsing it once; ``reasons`` is empty when accepted.
+def judge_contract(df: DataFrame, text: Column, usable: Column, keep: Iterable[str]) -> DataFrame:
+    """``keep`` and ``_j``, a ``struct(reasons, fields)`` for each payload; ``reasons`` is empty when it is accepted.
 
-    The payload is read into one VARIANT per record field, so a JSON null
-    (a null variant) stays distinct from a missing field (SQL NULL). Malformed
-    JSON lands in the corrupt-record column; the first non-blank character
-    tells an object from an array or a scalar, and only payloads that are not
-    objects are parsed again to tell valid JSON from junk.
+    A payload is parsed once, as the first of two elements of an array. The second
+    is a mark, so text after the payload is an error too. The record fields come out
+    as VARIANT values, where a JSON null stays distinct from a missing field. Only
+    payloads that are not objects are parsed again, to tell valid JSON from junk.
     """
-    first = F.regexp_extract(text, "^[ \\t\\r\\n]*(.)", 1)
-
-    def with_parsed(p: Column) -> Column:
-        valid_object = (first == "{") & p.isNotNull() & p["_corrupt"].isNull() & ends_after_value(text)
-        # Only payloads that are not objects (rare) are parsed a second time, to tell JSON from junk.
-        kind = (
-            F.when(~usable, F.lit(None).cast("string"))
-            .when(valid_object, F.lit("object"))
-            .when((first != "{") & F.try_parse_json(text).isNotNull(), F.lit("other"))
-        )
-
-        def with_fields(fields: Column) -> Column:
-            field_reasons = F.filter(F.array(*[fields[f]["reason"] for f in RECORD_FIELDS]), lambda r: r.isNotNull())
-            reasons = (
-                F.when(kind.isNull(), F.array(F.lit("not_json")))
-                .when(kind != "object", F.array(F.lit("not_object")))
-                .otherwise(field_reasons)
-            )
-            return F.struct(reasons.alias("reasons"), fields.alias("fields"))
-
-        judged = [let(p[f], _judge_field(f, text)).alias(f) for f in RECORD_FIELDS]
-        return let(F.struct(*judged), with_fields)
-
-    return let(F.when(usable, F.from_json(text, VARIANT_RECORD, _PARSE_OPTIONS)), with_parsed)
+    keep = list(keep)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), VARIANT_RECORDS, _STRICT)
+    # Each step is a projection of its own, as what it gives is used several times in the next. The generator
+    # keeps filters, and with them copies of the parse, from moving below it.
+    read = df.select(*keep, F.when(usable, text).alias("_text"), F.explode(F.array(F.when(usable, parsed))).alias("_parsed"))
+    first = F.col("_parsed")[0]
+    is_record = F.coalesce((F.size("_parsed") == 2) & F.get("_parsed", F.lit(1))["_end"] & first.isNotNull(), F.lit(False))
+    schemas = [F.schema_of_variant(first[f]).alias(f"_schema_{f}") for f in RECORD_FIELDS]
+    read = read.select(*keep, "_text", first.alias("_record"), is_record.alias("_is_record"), *schemas)
+    read = read.select(*keep, "_text", "_record", "_is_record", *[kind_of_schema(F.col(f"_schema_{f}")).alias(f"_kind_{f}") for f in RECORD_FIELDS])
+
+    def judged(field: str) -> Column:
+        value, kind = F.col("_record")[field], F.col(f"_kind_{field}")
+        if field == "index":
+            ok, typed = _integer_ok(value, kind, "bigint", None), _integer_value(value, kind, "bigint")
+        elif field == "downloaded":
+            ok, typed = _integer_ok(value, kind, "int", (INT32_MIN, INT32_MAX)), _integer_value(value, kind, "int")
+        else:
+            ok, typed = kind.isin("string", "integer", "double"), F.try_variant_get(value, "$", "string")
+            # Numbers keep the digits of the payload, which a parsed value has lost.
+            written = F.from_json(quoted_numbers(F.col("_text")), f"struct<`{field}`: string>")[field]
+            typed = F.when((kind == "double") | ((kind == "integer") & (typed == "0")), written).otherwise(typed)
+        reason = F.when(kind.isNull(), F.lit(f"missing:{field}")).when(kind == "null", F.lit(f"null:{field}")).when(~ok, F.lit(f"type:{field}"))
+        return F.struct(reason.alias("reason"), typed.alias("value")).alias(field)
+
+    fields = read.select(*keep, "_text", "_is_record", F.struct(*map(judged, RECORD_FIELDS)).alias("_fields"))
+    other = (F.regexp_extract("_text", "^[ \\t\\r\\n]*(.)", 1) != "{") & F.try_parse_json("_text").isNotNull()
+    reasons = (
+        F.when(F.col("_is_record"), F.array_compact(F.array(*[F.col("_fields")[f]["reason"] for f in RECORD_FIELDS])))
+        .when(other, F.array(F.lit("not_object")))
+        .otherwise(F.array(F.lit("not_json")))
+    )
+    return fields.select(*keep, F.struct(reasons.alias("reasons"), F.col("_fields").alias("fields")).alias("_j"))
 
 
 def validate(
@@ -186,7 +166,7 @@ def validate(
     raw = F.col(column)
     text = raw.cast("string")
     usable = raw.isNotNull() & (F.is_valid_utf8(text) if check_utf8 else F.lit(True))
-    judged = df.select(*keep, judge_contract(text, usable).alias("_j"))
+    judged = judge_contract(df, text, usable, keep)
 
     def only(accepted: bool) -> Column:
         return F.filter(F.array(F.col("_j")), lambda j: (F.size(j["reasons"]) == 0) == F.lit(accepted))

@@ -58,7 +58,7 @@ def repeated_sets(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str
     # and those of a set are those of its columns combined.
     hashes = [F.array(*[F.xxhash64(F.lit(f"{salt}{i}"), F.col(c).isNull(), F.col(c)) for i, c in enumerate(rows.columns)]) for salt in "ab"]
     numbers = F.from_json(F.lit(str([[rows.columns.index(c) for c in s] for s in sets])), "array<array<int>>")
-    each = rows.select(hashes[0].alias("a"), hashes[1].alias("b"), F.posexplode(numbers).alias("set", "members"))
+    each = rows.select(hashes[0].alias("a"), hashes[1].alias("b")).select("a", "b", F.posexplode(numbers).alias("set", "members"))
     combined = [F.aggregate("members", F.lit(0).cast("long"), partial(_add_hash, h)).alias(h) for h in ("a", "b")]
     found = each.select("set", *combined).groupBy("set", "a", "b").count().filter("count > 1").select("set").distinct()
     return {sets[r[0]] for r in found.collect()}
@@ -67,9 +67,10 @@ def repeated_sets(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str
 def candidate_keys(rows: DataFrame, columns: tuple[str, ...], sample_rows: int = 100_000) -> DataFrame:
     """Every smallest set of columns in which no two rows agree: ``key_columns, columns, has_null``.
 
-    The search goes up by size. A set is looked at only if no part of it is a key.
-    Most sets repeat a value even in a sample, which rules them out for good; only
-    the others are checked on all rows. ``sample_rows`` bounds the sample's size and
+    The search goes up from single columns and down from all of them at once. What
+    contains a key is passed over, and so is every part of a set that repeats its
+    values. Most sets do so even in a sample, which rules them out for good; only the
+    others are checked on all rows. ``sample_rows`` bounds the sample's size and
     doesn't change the result. A table that holds a row twice has no key.
     """
     spark = rows.sparkSession
@@ -78,15 +79,22 @@ def candidate_keys(rows: DataFrame, columns: tuple[str, ...], sample_rows: int =
     sample = rows.sample(min(1.0, sample_rows / max(total, 1)), seed=1)
     nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
     keys: list[tuple[str, ...]] = []
-    repeated: set[tuple[str, ...]] = {()}
+    repeated: list[tuple[str, ...]] = []
+    unique: set[tuple[str, ...]] = set()
+
+    def open_sets(size: int) -> list[tuple[str, ...]]:
+        sets = (s for s in combinations(columns, size) if s not in unique)
+        return [s for s in sets if not any(set(k) <= set(s) for k in keys) and not any(set(s) <= set(r) for r in repeated)]
+
     for size in range(1, len(columns) + 1):
-        sets = [s for s in combinations(columns, size) if all(part in repeated for part in combinations(s, size - 1))]
-        if not sets:
-            break
-        out = repeated_sets(sample, sets)
-        left = [s for s in sets if s not in out]
-        repeated = out | (repeated_sets(rows, left) if left else set())
-        keys += [s for s in left if s not in repeated]
+        far = len(columns) + 1 - size
+        sets = open_sets(size) + (open_sets(far) if far > size else [])
+        for part in (sample, rows):
+            out = repeated_sets(part, sets) if sets else set()
+            repeated += out
+            sets = [s for s in sets if s not in out]
+        unique.update(sets)
+        keys += [s for s in unique if len(s) == size and not any(set(k) < set(s) for k in keys)]
     found = [(",".join(k), len(k), any(nulls[c] for c in k)) for k in keys]
     return spark.createDataFrame(found, "key_columns string, columns int, has_null boolean")
 
