@@ -57,14 +57,18 @@ def judged_requests(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFr
     return validate(requests, column="body", keep=("request_id",), check_utf8=False)
 
 
+def ingest_requests(accepted: DataFrame, rejected: DataFrame, topic_dir: str, quarantine_dir: str, topic: str = "pin_posts") -> DataFrame:
+    """Publish accepted posts in the order of their requests, quarantine the rejected requests; return what was published."""
+    accepted, _ = store(accepted, "accepted-requests")
+    append_table(rejected, table_path(quarantine_dir, "rejected_requests"))
+    write_topic(encode_json(accepted, keep=("request_id",)), topic, location=topic_dir, order_by="request_id")
+    return accepted
+
+
 def ingest_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate each API request body; publish accepted posts and quarantine the rest with reasons."""
-    accepted, rejected = judged_requests(spark, sf_dir)
-    accepted = accepted.checkpoint(eager=True)
     out = work_dir(spark, "ingest-api")
-    append_table(rejected, table_path(f"{out}/quarantine", "rejected_requests"))
-    write_topic(encode_json(accepted, keep=("request_id",)), "pin_posts", location=f"{out}/topic", order_by="request_id")
-    return accepted
+    return ingest_requests(*judged_requests(spark, sf_dir), f"{out}/topic", f"{out}/quarantine")
 
 
 def import_bulk(messages: DataFrame, topic_dir: str, quarantine_dir: str, topic: str = "pin_posts") -> DataFrame:

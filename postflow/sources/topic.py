@@ -8,14 +8,13 @@ local stand-in used by tests. Both share one code path downstream.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.schema import BROKER_SCHEMA
-from postflow.sources.tables import stream_glob
+from postflow.sources.tables import is_folder, stream_glob
 
 
 def is_kafka(options: Mapping[str, str] | None) -> bool:
@@ -34,12 +33,6 @@ def kafka_options(servers: str, topic: str, starting_offsets: str | Mapping[int,
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting, **extra}
 
 
-def _stand_in_path(location: str, stream: bool) -> str:
-    if stream and not os.path.isdir(location):
-        return stream_glob(location)
-    return location
-
-
 def read_topic(
     spark: SparkSession,
     location: str | None = None,
@@ -58,7 +51,7 @@ def read_topic(
         reader = spark.readStream.schema(BROKER_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(_stand_in_path(location, stream=True))
+        return reader.parquet(location if is_folder(spark, location) else stream_glob(location))
     return spark.read.schema(BROKER_SCHEMA).parquet(location)
 
 

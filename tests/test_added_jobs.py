@@ -131,6 +131,15 @@ def test_bulk_uploads_are_split_published_or_quarantined(spark, folder, tmp_path
     assert Counter(tuple(json.loads(r.value)[f] for f in brute.FIELDS) for r in published) == Counter({k: n for k, n in Counter(w[4:] for w in want.elements()).items()})
 
 
+def test_requests_are_published_in_order_or_quarantined(spark, folder, tmp_path):
+    requests = {r["request_id"]: brute.judge(r["body"]) for r in brute.table(folder, "post_requests")}
+    ingest.ingest_requests(*ingest.judged_requests(spark, folder), f"{tmp_path}/topic", f"{tmp_path}/bad")
+    sent = spark.read.parquet(f"{tmp_path}/topic").orderBy("offset").collect()
+    assert {(r.key, r.topic, r.partition) for r in sent} == {(None, "pin_posts", 0)} and [r.offset for r in sent] == list(range(len(sent)))
+    assert [json.loads(r.value) for r in sent] == [fields for _, (reasons, fields) in sorted(requests.items()) if not reasons]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad/rejected_requests.parquet")) == Counter((k, tuple(reasons)) for k, (reasons, _) in requests.items() if reasons)
+
+
 def test_elements_that_look_like_others(spark):
     texts = ['["{\\"title\\": 1}", {"a": "[x, \\"{y"}, 5, null, [{}]]', '[{"a": 1} {"b": 2}]', "[007]", '{"a": 1, "a": 12.50}', "[]", " [ ] x", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
