@@ -38,13 +38,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 _OWN: set[str] = set()
 
 
-def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+def store(df: DataFrame, name: str, compression: str = "snappy") -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh folder in the shared job folder; return the table read from there, and its path.
 
     The table outlives the executors that made it, and its plan starts anew.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     own(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
