@@ -42,7 +42,7 @@ def assign_shards(rows: DataFrame, key: str, n_bytes: str, limit: int) -> DataFr
     by_key = F.expr("shiftleft(shiftrightunsigned(xxhash64(k), 32), 31)")
     by_place = F.expr("shiftrightunsigned(xxhash64(monotonically_increasing_id()), 33)")
     whole = rows.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("k"), F.col(f"`{n_bytes}`").cast("long").alias("b"))
-    left = store(whole.select("row", "b", by_key.bitwiseOR(by_place).alias("h")), "hashed")[0]
+    left = store(whole.select("row", "b", by_key.bitwiseOR(by_place).alias("h")), "hashed", "zstd")[0]
     total = left.agg(F.sum("b")).first()[0] or 0
     first, depth = 0, min(BITS, ceil(log2(max(1, total / limit))) + SPARE)
     done: list[DataFrame] = []
@@ -52,7 +52,7 @@ def assign_shards(rows: DataFrame, key: str, n_bytes: str, limit: int) -> DataFr
         done.append(placed.filter("bits IS NOT NULL"))
         if depth == BITS or directory.filter("bits IS NULL").isEmpty():
             break
-        left = store(placed.filter("bits IS NULL").select("row", "b", "h"), "oversized")[0]
+        left = store(placed.filter("bits IS NULL").select("row", "b", "h"), "oversized", "zstd")[0]
         first, depth = depth + 1, min(BITS, depth + 8)
     digits = F.lpad(F.bin(F.call_function("shiftrightunsigned", F.col("h"), F.lit(BITS) - F.col("bits"))), F.col("bits"), F.lit("0"))
     found = reduce(DataFrame.unionByName, done).withColumn("shard", F.when(F.col("bits") == 0, "").otherwise(digits))
@@ -66,7 +66,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     A task writes a shard as a whole, as it fits the limit.
     """
     named = assigned.withColumn("prefix", F.concat(F.lit("b"), "shard"))
-    named.repartition("prefix").write.partitionBy("prefix").parquet(path)
+    named.repartition("prefix").write.partitionBy("prefix").option("compression", "zstd").parquet(path)
 
 
 def _directory(rows: DataFrame, first: int, depth: int, limit: int) -> DataFrame:
