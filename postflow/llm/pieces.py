@@ -19,6 +19,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -33,8 +34,8 @@ SPACE = "▁"
 BYTE_PENALTY = 10.0
 """How much worse than the worst piece a character in bytes scores; four times as much beyond ASCII."""
 
-REMEMBERED = 250_000
-"""Words whose pieces a task remembers; when there are more, it keeps those and starts anew, forgetting the ones before."""
+REMEMBERED = 125_000
+"""Words whose pieces a worker remembers; when there are more, it keeps those and starts anew, forgetting the ones before."""
 
 
 @dataclass
@@ -45,6 +46,11 @@ class Vocabulary:
     byte_ids: list[int]
     silent: frozenset[int] = field(default_factory=frozenset)
 
+    @cached_property
+    def automaton(self) -> PieceAutomaton:
+        """Made once in a Python worker, so that its tasks share the words that it remembers."""
+        return PieceAutomaton(self)
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """The vocabulary of a SentencePiece model file. It must have byte pieces."""
@@ -194,13 +200,19 @@ def packed_ids(automaton: PieceAutomaton, texts: list[str | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
+def id_lists(ids: pa.Array) -> Iterator[list[int] | None]:
+    """The lists of an Arrow column, much faster than ``to_pylist``."""
+    values, ends, there = ids.values.to_numpy(zero_copy_only=False).tolist(), ids.offsets.to_pylist(), ids.is_valid().to_pylist()
+    return (values[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], there))
+
+
 def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """Texts as arrays of piece ids; NULL and empty texts give empty arrays."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = PieceAutomaton(shared.value)
+        automaton = shared.value.automaton
         for texts in batches:
             yield packed_ids(automaton, texts.to_pylist())
 
@@ -215,7 +227,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(shared.value)
         for arrays in batches:
-            yield pa.array(map(decoder.decode, arrays.to_pylist()), pa.string())
+            yield pa.array(map(decoder.decode, id_lists(arrays)), pa.string())
 
     return texts(ids)
 
@@ -233,11 +245,11 @@ def encoded_and_back(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id
 
     @arrow_udf("struct<ids: array<int>, exact: boolean>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton, decoder = PieceAutomaton(shared.value), PieceDecoder(shared.value)
+        automaton, decoder = shared.value.automaton, PieceDecoder(shared.value)
         for batch in batches:
             texts = batch.to_pylist()
             ids = packed_ids(automaton, texts)
-            exact = [decoder.decode(i) == (t or "") for i, t in zip(ids.to_pylist(), texts)]
+            exact = [decoder.decode(i) == (t or "") for i, t in zip(id_lists(ids), texts)]
             yield pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     found = docs.select(F.col(f"`{key}`"), there_and_back(F.col(f"`{text}`")).alias("_found"))
