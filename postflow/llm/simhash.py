@@ -10,7 +10,9 @@ chain is checked within a group before the full distance.
 
 Groups link their members by growing connected parts, each new member compared
 with those not yet reached, so a dense group gives a link per member and not one
-per pair. Equal fingerprints are one vertex whatever number of documents has them.
+per pair. A large group whose members are mostly not near is split once more, by a
+ring over the bits in which its members differ. Equal fingerprints are one vertex
+whatever number of documents has them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from postflow.llm.covertree import join_parts
 from postflow.llm.words import spaced_words
 from postflow.operators.components import connected_components
 from postflow.session import store
@@ -35,6 +38,12 @@ SEED = 42
 BLOCK = 1_000_000
 """Fingerprints with one value of a segment above which they are dealt out in blocks, 8 MB each."""
 
+PATIENCE = 128
+"""Comparisons per member after which a group is split further."""
+
+FEW = 64
+"""Members of a split group that are compared directly."""
+
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     """The 64-bit SimHash of a text's word shingles as a signed integer; 0 for a text without words.
@@ -69,15 +78,15 @@ def simhash(text: Column, shingle: int = SHINGLE) -> Column:
     return fingerprints(text)
 
 
-def segment_widths(most_bits: int) -> list[int]:
+def segment_widths(most_bits: int, bits: int = 64) -> list[int]:
     """The widths of the ring's segments, as even as can be."""
     n = most_bits + 1
-    return [(64 + i) // n for i in range(n)][::-1]
+    return [(bits + i) // n for i in range(n)][::-1]
 
 
-def _keys(prints: np.ndarray, most_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _keys(prints: np.ndarray, most_bits: int, bits: int = 64) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per segment and masked bit: the segment's number, its values, and the grouping key."""
-    widths = segment_widths(most_bits)
+    widths = segment_widths(most_bits, bits)
     shifts = np.concatenate([[0], np.cumsum(widths)[:-1]])
     values = [(prints >> np.uint64(s)) & np.uint64((1 << w) - 1) for s, w in zip(shifts, widths)]
     for i, value in enumerate(values):
@@ -109,17 +118,56 @@ def chained(x: np.uint64, others: np.ndarray, most_bits: int) -> np.ndarray:
 
 def link_group(members: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
     """Links that join exactly the members which steps of at most ``most_bits`` bits connect."""
-    links = []
-    left = members
-    while len(left) > 1:
-        waiting, left = [left[0]], left[1:]
-        while waiting and len(left):
-            x = waiting.pop()
-            near = chained(x, left, most_bits)
-            if len(near):
-                links += [(x, y) for y in left[near]]
-                waiting += list(left[near])
-                left = np.delete(left, near)
+    links: list[tuple[int, int]] = []
+    waiting, left, compared = [], members, 0
+    while len(left):
+        if not waiting:
+            waiting, left = [left[0]], left[1:]
+        compared += len(left)
+        if compared > PATIENCE * len(members):
+            return links + link_sparse(np.append(waiting, left), most_bits)
+        x = waiting.pop()
+        near = chained(x, left, most_bits)
+        if len(near):
+            links += [(x, y) for y in left[near]]
+            waiting += list(left[near])
+            left = np.delete(left, near)
+    return links
+
+
+def link_sparse(members: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
+    """:func:`link_group` for many members of which few are near: only those that share a key of their own ring are compared."""
+    members = np.sort(members)
+    differ = int(np.bitwise_or.reduce(members ^ members[0]))
+    free = [bit for bit in range(64) if differ >> bit & 1]
+    packed = np.zeros_like(members)
+    for place, bit in enumerate(free):
+        packed |= (members >> np.uint64(bit) & np.uint64(1)) << np.uint64(place)
+    part = np.arange(len(members))
+    links: list[tuple[int, int]] = []
+    for _, _, key in _keys(packed, most_bits, len(free)):
+        order = np.argsort(key)
+        starts = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
+        size = np.diff(np.append(starts, len(order)))
+        for start, n in zip(starts[size > FEW], size[size > FEW]):
+            own = order[start : start + n]
+            if (part[own] != part[own[0]]).any():
+                found = link_group(members[own], most_bits)
+                if found:
+                    links += found
+                    join_parts(part, *np.searchsorted(members, np.array(found, np.uint64).T))
+        few = order[np.repeat(size <= FEW, size)]
+        for apart in range(1, FEW):
+            a, b = few[:-apart], few[apart:]
+            same = key[a] == key[b]
+            if not same.any():
+                break
+            a, b = a[same], b[same]
+            near = (part[a] != part[b]) & (np.bitwise_count(members[a] ^ members[b]) <= most_bits)
+            if near.any():
+                a, b = a[near], b[near]
+                links += zip(members[a], members[b])
+                join_parts(part, a, b)
     return links
 
 

@@ -103,6 +103,42 @@ def test_fingerprint_links_connect_what_close_pairs_connect(spark, block):
     assert parts(close) == parts([(r.a % (1 << 64), r.b % (1 << 64)) for r in links])
 
 
+def test_large_groups_of_fingerprints_take_seconds():
+    rng = np.random.default_rng(12)
+    shared = np.uint64((1 << 25) - 1)
+    far = rng.integers(0, 1 << 63, 100_000, np.uint64) | shared
+    near = far[:5000] ^ np.uint64(1 << 40) ^ np.uint64(1 << 60)
+    chain = np.bitwise_xor.accumulate(np.uint64(7) << rng.integers(25, 61, 3000).astype(np.uint64)) | shared
+    began = time.process_time()
+    links = np.array(simhash.link_group(np.unique(np.concatenate([far, near, chain])), 4), np.uint64)
+    assert time.process_time() - began < 30
+    assert (np.bitwise_count(links[:, 0] ^ links[:, 1]) <= 4).all()
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while root.get(x, x) != x:
+            x = root[x]
+        return x
+
+    for a, b in links.tolist():
+        root[top(a)] = top(b)
+    assert all(top(a) == top(b) for a, b in zip(far[:5000].tolist(), near.tolist()))
+    assert len({top(x) for x in chain.tolist()}) == 1
+
+
+@pytest.mark.parametrize("most_bits", [1, 4, 7])
+def test_sparse_groups_have_the_links_of_a_full_comparison(most_bits):
+    rng = np.random.default_rng(13)
+    for bits in (14, 22, 40):
+        x = np.unique(rng.integers(0, 1 << bits, 700, np.uint64) << np.uint64(9))
+        part, found = np.arange(len(x)), np.arange(len(x))
+        covertree.join_parts(part, *np.nonzero(np.bitwise_count(x[:, None] ^ x) <= most_bits))
+        links = simhash.link_sparse(x, most_bits)
+        if links:
+            covertree.join_parts(found, *np.searchsorted(x, np.array(links, np.uint64).T))
+        assert (part == found).all()
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     found = simhash.near_duplicates(odd).collect()
     assert len(found) == 7 and {r.component for r in found if r.fingerprint == 0} == {1}
