@@ -49,6 +49,32 @@ NOTICES = {
         "following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
         "the following disclaimer in the documentation and or other materials provided with the distribution"
     ),
+    "bsd-3-clause": (
+        "neither the name of {{12}} nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission"
+    ),
+    "isc-text": (
+        "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "zlib-text": (
+        "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and "
+        "redistribute it freely subject to the following restrictions"
+    ),
+    "apache-2.0-text": (
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license "
+        "to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work and such "
+        "derivative works in source or object form"
+    ),
+    "agpl": "gnu affero general public license",
+    "mpl-2.0": "mozilla public license [[v]] [[version]] 2 0",
+    "cc0-1.0": "cc0 1 0",
+    "cc0-waiver": "waived all copyright and related or neighboring rights to",
+    "unlicense": (
+        "free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or "
+        "distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and "
+        "by any means"
+    ),
     "all-rights-reserved": "copyright {{12}} all rights reserved",
 }
 """Licence notices and texts, beyond the bare names."""

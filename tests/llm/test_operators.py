@@ -339,6 +339,34 @@ def test_license_templates(spark):
     assert found[4].starts == [0, 2] and [f.n_words for f in found] == [6, 7, 7, 5, 5, 0, 0]
 
 
+@pytest.mark.parametrize(("name", "text", "needed"), [
+    ("bsd-3-clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products\n"
+     "derived from this software without specific prior written permission.", "endorse"),
+    ("isc-text", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,\n"
+     "provided that the above copyright notice and this permission notice appear in all copies.", "fee"),
+    ("isc-text", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "all"),
+    ("zlib-text", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+     "and redistribute it freely, subject to the following restrictions:", "commercial"),
+    ("apache-2.0-text", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+     "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, "
+     "publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.", "irrevocable"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by", "Affero"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "2"),
+    ("mpl-2.0", "Mozilla Public License Version 2.0", "Public"),
+    ("cc0-1.0", "CC0 1.0 Universal", "1"),
+    ("cc0-waiver", "the author has waived all copyright and related or neighboring rights to this work", "neighboring"),
+    ("unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, "
+     "compile, sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial or "
+     "non-commercial, and by any\nmeans.", "compile"),
+])
+def test_license_texts_are_found_only_with_their_wording(name, text, needed):
+    automaton = licenses.TemplateAutomaton.compile(licenses.NOTICES)
+    names = lambda t: {found for found, *_ in automaton.find(licenses.plain_words(t))}
+    assert name in names(text)
+    assert name not in names(text.replace(needed, "other", 1))
+
+
 def test_toxicity_learns_spellings(spark, odd, none):
     rng = random.Random(10)
     # Invented insults: one stem with many endings.
