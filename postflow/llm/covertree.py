@@ -6,8 +6,10 @@ that is close enough, and are passed over with all below them. What is left at t
 leaves is compared exactly, so the pairs are those of a full comparison.
 
 Vectors are only compared within their label. Equal vectors are one node that
-counts for all of them. A label with many vectors is dealt out in blocks; every
-two blocks meet in a task of their own, which builds their trees and walks them.
+counts for all of them. A label with many vectors is split into cells first. Their
+centres are the top nodes of a cover tree over a sample, and every vector lives in
+the cell of its nearest centre. It also visits those cells whose bounds allow a
+link, and no others. Tasks then build the trees of a cell and its guests and walk them.
 """
 
 from __future__ import annotations
@@ -17,14 +19,22 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postflow.operators.components import connected_components
 from postflow.session import store
 
 BLOCK = 4096
-"""Vectors of one label in a block."""
+"""Vectors that a task holds of a cell, and as many of its guests. Labels with no more are one cell."""
+
+CELLS = 16
+"""Cells for every ``BLOCK`` vectors of a label."""
+
+MOST_CELLS = 1024
+"""Cells of a label. Those of very large labels hold several blocks, which all meet."""
 
 LEAF = 24
 SLACK = 1e-9
@@ -104,12 +114,92 @@ def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             part[:] = part[part]
 
 
+def unit(vectors) -> np.ndarray:
+    """Vectors of one length, none of them zero, as the rows of a matrix, scaled to length 1."""
+    x = np.stack([np.asarray(v, float) for v in vectors])
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def column_of_vectors(table: pa.Table, name: str) -> np.ndarray:
+    """The unit vectors of a list column."""
+    return unit(table.column(name).combine_chunks().flatten().to_numpy().reshape(len(table), -1))
+
+
+def top_centres(x: np.ndarray, most: int) -> np.ndarray:
+    """Rows of ``x`` that are centres of the cover tree's first level with ``most`` nodes, those with most members."""
+    level = [cover_tree(x, np.arange(len(x)))]
+    while len(level) < most and any(n.children for n in level):
+        level = [below for n in level for below in n.children or [n]]
+    return np.array([n.centre for n in sorted(level, key=lambda n: -len(n.members))[:most]])
+
+
+def cells_to_visit(x: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest centre of each vector, its distances to all, and which cells after its own may hold a partner.
+
+    A partner in another cell lies beyond the plane halfway between both centres,
+    so the vector is no further from that plane than the threshold. Of two
+    vectors only that of the earlier cell visits the other.
+    """
+    cosines = x @ centres.T
+    home = cosines.argmax(1)
+    limit = float(distance(np.array(cosine))) + SLACK
+    lead = cosines[np.arange(len(x)), home][:, None] - cosines
+    near = lead <= limit * distance(centres @ centres.T)[home] + SLACK
+    return home, distance(cosines), near & (np.arange(len(centres)) > home[:, None])
+
+
+def in_cells(distinct: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Each vector once in its own cell and once in every cell that it visits.
+
+    ``distinct`` has ``g``, ``embedding``, ``id`` and ``copies``; ``cell`` and ``own`` are added.
+    """
+    kept = distinct.columns
+    blocks = distinct.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = distinct.join(blocks, "g").withColumn("block", F.pmod(F.xxhash64("id", "embedding"), F.col("blocks")).cast("int"))
+    large = dealt.filter("blocks > 1")
+
+    def centres(table: pa.Table) -> pa.Table:
+        x = column_of_vectors(table, "embedding")
+        chosen = top_centres(x, min(CELLS * table.column("blocks")[0].as_py(), MOST_CELLS))
+        return table.select(["g", "blocks"]).take(chosen).append_column("centre", pa.array(list(x[chosen]), pa.list_(pa.float64())))
+
+    # Blocks are dealt by a hash, so the first is a random sample of its label.
+    schema = StructType([large.schema["g"], large.schema["blocks"], *StructType.fromDDL("centre array<double>")])
+    found = large.filter("block = 0").groupBy("g").applyInArrow(centres, schema)
+    everywhere = found.select("g", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def visits(table: pa.Table, near: pa.Table) -> pa.Table:
+        rows = table.select(kept)
+        if not len(rows) or not len(near):
+            return rows.append_column("cells", pa.array([[{"cell": 0, "apart": 0.0}]] * len(rows), cell_type))
+        # Every block has to number the centres alike.
+        middle = column_of_vectors(near, "centre")
+        middle = middle[np.lexsort(middle.T)]
+        home, apart, others = cells_to_visit(column_of_vectors(table, "embedding"), middle, cosine)
+        at = [np.append(h, np.flatnonzero(o)) for h, o in zip(home, others)]
+        size = np.array([len(a) for a in at])
+        flat = np.concatenate(at)
+        values = pa.StructArray.from_arrays([pa.array(flat, pa.int32()), pa.array(apart[np.repeat(np.arange(len(at)), size), flat])], ["cell", "apart"])
+        return rows.append_column("cells", pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), values))
+
+    cell_type = pa.list_(pa.struct([("cell", pa.int32()), ("apart", pa.float64())]))
+    schema = StructType([*distinct.schema, *StructType.fromDDL("cells array<struct<cell: int, apart: double>>")])
+    split = large.groupBy("g", "block").cogroup(everywhere.groupBy("g", "block")).applyInArrow(visits, schema)
+    split = store(split, "vector-cells")[0].select(*kept, F.posexplode("cells").alias("at", "c"))
+    split = split.select(*kept, "c.cell", "c.apart", (F.col("at") == 0).alias("own"))
+    # The ball around a cell's centre that holds all its vectors, and so all partners of its guests.
+    radius = split.filter("own").groupBy("g", "cell").agg(F.max("apart").alias("radius"))
+    limit = float(distance(np.array(cosine))) + SLACK
+    split = split.join(radius, ["g", "cell"]).filter(F.col("own") | (F.col("apart") <= F.col("radius") + limit))
+    whole = dealt.filter("blocks = 1").select(*kept, F.lit(0).alias("cell"), F.lit(True).alias("own"))
+    return split.select(whole.columns).unionByName(whole)
+
+
 def link_blocks(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Links between the two blocks of ``rows`` (or within the one): per vector how many, and a vector of its part."""
     first, second = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
-    x = np.stack([np.asarray(v, float) for v in rows["embedding"]])
-    x /= np.abs(x).max(1, keepdims=True)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(rows["embedding"])
     block, copies, ids = rows["block"].to_numpy(), rows["copies"].to_numpy(np.int64), rows["id"].to_numpy()
     part, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     sides = [np.flatnonzero(block == side) for side in (first, second)]
@@ -146,11 +236,16 @@ def near_vectors(
     group = F.struct("label", F.size(e).alias("size"))
     distinct = rows.filter(usable).groupBy(group.alias("g"), "embedding").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     distinct = store(distinct, "distinct-vectors")[0]
-    blocks = distinct.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    dealt = distinct.join(blocks, "g").withColumn("block", F.pmod(F.xxhash64("id", "embedding"), F.col("blocks")).cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-    found = met.groupBy("g", "i", "j").applyInPandas(lambda pdf: link_blocks(pdf, cosine), "id long, links long, part long")
+    met = in_cells(distinct, cosine, block)
+    # A cell's own vectors meet each other and its guests, in blocks; guests don't meet.
+    own, blocks = F.col("own"), lambda rows: F.ceil(F.count_if(rows) / block).cast("int")
+    sizes = met.groupBy("g", "cell").agg(blocks(F.col("own")).alias("homes"), blocks(~F.col("own")).alias("guests"))
+    dealt = met.join(sizes, ["g", "cell"]).withColumn("hash", F.xxhash64("id", "embedding", F.lit(1)))
+    dealt = dealt.withColumn("block", F.when(own, F.pmod("hash", "homes")).otherwise(F.col("homes") + F.pmod("hash", "guests")).cast("int"))
+    last = F.when(own, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    dealt = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    found = dealt.groupBy("g", "cell", "i", "j").applyInPandas(lambda pdf: link_blocks(pdf, cosine), "id long, links long, part long")
     found = store(found, "vector-links")[0]
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("id", "part"))

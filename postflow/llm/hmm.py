@@ -46,7 +46,7 @@ ENDINGS = 4096
 """Classes of all other tokens, by a hash of their last three bytes."""
 
 STRETCH = 128
-"""Tokens that training reads at once; longer documents are several stretches."""
+"""Tokens that training reads at once. Longer documents are several stretches; moves from one to the next aren't counted."""
 
 HELD_COUNTS = 500_000
 """Distinct tokens that a task counts before it passes the counts on."""
@@ -177,13 +177,20 @@ class HiddenMarkov:
             out[order[:n]] += np.log10(scale)
         return out
 
-    def expected_counts(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch over sequences of one length (rows): expected starts, moves, and each token's states."""
+    def lasting(self) -> np.ndarray:
+        """The states' shares far from the start of a text."""
+        return self.start @ np.linalg.matrix_power(self.move, 4096)
+
+    def expected_counts(self, codes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch over sequences of one length (rows), whose first states have the probabilities ``begin``.
+
+        Returns each sequence's expected first states, the summed moves, and each token's states.
+        """
         length = codes.shape[1]
         seen = self.draw[codes.T]
         ahead, scale = np.empty_like(seen), np.empty((length, len(codes), 1), seen.dtype)
         for t in range(length):
-            now = (ahead[t - 1] @ self.move if t else self.start) * seen[t]
+            now = (ahead[t - 1] @ self.move if t else begin) * seen[t]
             scale[t] = now.sum(1, keepdims=True)
             ahead[t] = now / scale[t]
         back = np.ones_like(ahead[0])
@@ -195,7 +202,7 @@ class HiddenMarkov:
             moves += ahead[t - 1].T @ later
             back = later @ self.move.T
         states[0] *= back
-        return states[0].sum(0), moves * self.move, states
+        return states[0], moves * self.move, states
 
 
 def first_model(class_counts: np.ndarray, states: int, seed: int) -> HiddenMarkov:
@@ -228,14 +235,15 @@ def train(codes: DataFrame, class_counts: np.ndarray, states: int = 8, rounds: i
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             now: HiddenMarkov = shared.value
             fast = HiddenMarkov(*(x.astype(np.float32) for x in (now.start, now.move, now.draw)))
+            begins = np.stack([now.lasting(), now.start]).astype(np.float32)
             total = np.zeros((1 + states + len(now.draw), states))
             for batch in batches:
                 column = batch.column(0)
                 flat, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-                for group in stretches(offsets):
+                for group, starts_text in stretches(offsets):
                     read = flat[group]
-                    start, moves, each = fast.expected_counts(read)
-                    total[0] += start
+                    first, moves, each = fast.expected_counts(read, begins[starts_text.astype(int)])
+                    total[0] += first[starts_text].sum(0)
                     total[1 : states + 1] += moves
                     for s in range(states):
                         total[states + 1 :, s] += np.bincount(read.T.ravel(), each[:, :, s].ravel(), len(now.draw))
@@ -251,8 +259,11 @@ def train(codes: DataFrame, class_counts: np.ndarray, states: int = 8, rounds: i
     return model
 
 
-def stretches(offsets: np.ndarray, most: int = 2048) -> Iterator[np.ndarray]:
-    """Positions of stretches of equal length, at most ``most`` at once, that cover all arrays between ``offsets``."""
+def stretches(offsets: np.ndarray, most: int = 2048) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of stretches of equal length that cover all arrays between ``offsets``, and which of them begin an array.
+
+    At most ``most`` stretches come at once.
+    """
     size = np.diff(offsets)
     parts = -(-size // STRETCH)
     owner = np.repeat(np.arange(len(size)), parts)
@@ -264,7 +275,7 @@ def stretches(offsets: np.ndarray, most: int = 2048) -> Iterator[np.ndarray]:
         for i in range(0, len(same), most):
             some = same[i : i + most]
             if len(some):
-                yield begin[some][:, None] + np.arange(length[some[0]])
+                yield begin[some][:, None] + np.arange(length[some[0]]), nth[some] == 0
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", states: int = 8, rounds: int = 6) -> DataFrame:

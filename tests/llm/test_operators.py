@@ -65,6 +65,31 @@ def test_forward_recursion_sums_over_all_paths():
     assert model.log10_likelihood(codes, np.array([0]), np.array([6]))[0] == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_sum_over_all_paths():
+    rng = np.random.default_rng(7)
+    model = hmm.first_model(np.arange(5), 3, 2)
+    codes, begin = rng.integers(0, 5, (2, 5)), np.stack([model.start, model.lasting()])
+    assert model.lasting() == pytest.approx(model.lasting() @ model.move)
+    paths = np.stack(np.meshgrid(*[range(3)] * 5)).reshape(5, -1).T
+    first, moves, states = np.zeros((2, 3)), np.zeros((3, 3)), np.zeros((5, 2, 3))
+    for row in range(2):
+        chance = np.array([begin[row, p[0]] * np.prod(model.move[p[:-1], p[1:]]) * np.prod(model.draw[codes[row], p]) for p in paths])
+        for p, share in zip(paths, chance / chance.sum()):
+            first[row, p[0]] += share
+            np.add.at(moves, (p[:-1], p[1:]), share)
+            states[np.arange(5), row, p] += share
+    found = model.expected_counts(codes, begin)
+    assert all(a == pytest.approx(b) for a, b in zip(found, (first, moves, states)))
+
+
+def test_training_stretches_cover_all_tokens_once():
+    offsets = np.cumsum([3, 0, 1, 128, 129, 600, 1])
+    found = list(hmm.stretches(offsets, most=2))
+    assert sorted(np.concatenate([at.ravel() for at, _ in found]).tolist()) == list(range(3, offsets[-1]))
+    begins = np.concatenate([at[first, 0] for at, first in found])
+    assert sorted(begins.tolist()) == sorted(offsets[:-1][np.diff(offsets) > 0].tolist())
+
+
 def test_fingerprints_follow_their_definition():
     def plain(text):
         words = (text or "").split()
@@ -145,6 +170,33 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def smallest_reachable(linked: np.ndarray) -> list[int]:
+    """Of a matrix of links: the first row that each row reaches."""
+    part = np.arange(len(linked))
+    while True:
+        now = np.minimum(part, np.where(linked, part, len(part)).min(1))
+        if (now == part).all():
+            return part.tolist()
+        part = now
+
+
+def test_vectors_visit_only_cells_that_may_hold_a_partner(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    x = centres[rng.integers(0, 40, 1200)] + rng.normal(size=(1200, 16)) * rng.choice([0.02, 0.1, 0.2], (1200, 1))
+    df = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
+    close = covertree.unit(x) @ covertree.unit(x).T >= 0.98
+    np.fill_diagonal(close, False)
+    found = {r.vec_id: r for r in covertree.near_vectors(df, block=100).collect()}
+    assert [found[i].n_links for i in range(1200)] == close.sum(1).tolist()
+    assert [found[i].component for i in range(1200)] == smallest_reachable(close)
+    distinct = df.select(F.struct("label").alias("g"), "embedding", F.col("vec_id").alias("id"), F.lit(1).alias("copies"))
+    placed = covertree.in_cells(distinct, 0.98, 100)
+    assert placed.filter("own").count() == 1200
+    # If all blocks met, each vector would go to 12.
+    assert placed.count() < 3 * 1200
+
+
 def test_vector_links_equal_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(60, 8))
@@ -161,7 +213,7 @@ def test_vector_links_equal_a_full_comparison(spark):
         assert len(found) == len(rows)
         assert [found[i].n_links for i in range(60)] == close.sum(1).tolist()
         assert all(r.n_links == 0 and r.component == i for i, r in found.items() if i >= 60)
-        assert all(found[i].component == found[j].component for i, j in zip(*np.nonzero(close)))
+        assert [found[i].component for i in range(60)] == smallest_reachable(close)
     assert covertree.near_vectors(df.limit(0)).count() == 0
 
 
