@@ -218,9 +218,10 @@ def next_model(counts: np.ndarray, class_counts: np.ndarray) -> HiddenMarkov:
     """The model of summed expected counts: a row of starts, one of moves from each state, then one for each class."""
     states = counts.shape[1]
     start, move, draw = counts[0] + 1, counts[1 : states + 1] + 1, counts[states + 1 :]
-    # As much as 1,000 tokens drawn alike in all states, so that each can draw every class.
+    # States can draw every class. One that has drawn many different classes for its size (Witten and Bell's
+    # measure of what it has yet to see) follows the whole corpus more.
     share = (class_counts + 1.0) / (class_counts.sum() + len(class_counts))
-    draw = draw + 1000 * share[:, None]
+    draw = draw + np.maximum((draw > 0.5).sum(0), 1) * share[:, None]
     return HiddenMarkov(start / start.sum(), move / move.sum(1, keepdims=True), draw / draw.sum(0))
 
 
