@@ -8,10 +8,11 @@ from datetime import datetime
 import pytest
 
 from postflow.operators.events import merge_sessions, partial_sessions
-from postflow.operators.landing import landing_records, quarantine
+from postflow.operators.landing import landing_records, quarantine, scan, scanned_faults, scanned_records
 from postflow.operators.messages import validate
 from postflow.plans.serving import refreshed_rows
 from postflow.schema import RECORD_FIELDS
+from postflow.session import store
 from postflow.sources.landing import read_archive
 from postflow.streaming import jobs
 
@@ -93,3 +94,16 @@ def test_a_refresh_reads_what_the_archive_wrote(spark, tmp_path):
     objects = read_archive(spark, f"{tmp_path}/landing")
     assert [r.body for r in objects.orderBy("object_key").collect()] == payloads[:3]
     assert [r.unique_id for r in refreshed_rows(objects).collect()] == ["x"]
+
+
+def test_one_reading_of_the_landing_zone_gives_records_and_faults(spark):
+    # Made-up objects: repeated keys, no body, blank lines, junk, and arrays with and without records.
+    bodies = [
+        ("api_data/1.json", '{"title": "a", "index": 1}\n\n[{"title": "b"}, 3, {"title": "c"}]'), ("api_data/1.json", "junk\n[]\n[1, 2]"), ("api_data/1.json", "junk"),
+        ("api_data/2.json", None), ("api_data/3.json", "\n\n"), ("api_data/4.json", '\n{"title": "d", "title": 1.50}'), ("other/5.json", '{"title": "e"}\nx'), ("other/6.json", None), (None, "x"),
+    ]
+    objects = spark.createDataFrame(bodies, "object_key string, body string")
+    scanned = store(scan(objects), "scanned")[0]
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(scanned_records(scanned)) == rows(landing_records(objects)) and scanned_records(scanned).count() == 4
+    assert rows(scanned_faults(scanned)) == rows(quarantine(objects)) and scanned_faults(scanned).count() == 7
