@@ -30,7 +30,7 @@ from postflow.session import store
 BLOCK = 4096
 """Vectors that a task holds of a cell, and as many of its guests. Labels with no more are one cell."""
 
-CELLS = 16
+CELLS = 2
 """Cells for every ``BLOCK`` vectors of a label."""
 
 MOST_CELLS = 1024
