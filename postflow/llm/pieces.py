@@ -37,6 +37,9 @@ BYTE_PENALTY = 10.0
 REMEMBERED = 125_000
 """Words whose pieces a worker remembers; when there are more, it keeps those and starts anew, forgetting the ones before."""
 
+SLICE_BYTES = 4 << 20
+"""About how much of an Arrow batch a worker holds as Python objects at a time."""
+
 
 @dataclass
 class Vocabulary:
@@ -201,9 +204,24 @@ def packed_ids(automaton: PieceAutomaton, texts: list[str | None]) -> pa.Array:
 
 
 def id_lists(ids: pa.Array) -> Iterator[list[int] | None]:
-    """The lists of an Arrow column, much faster than ``to_pylist``."""
-    values, ends, there = ids.values.to_numpy(zero_copy_only=False).tolist(), ids.offsets.to_pylist(), ids.is_valid().to_pylist()
-    return (values[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], there))
+    """The lists of an Arrow column, one at a time and much faster than ``to_pylist``."""
+    values, ends, there = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist(), ids.is_valid().to_pylist()
+    return (values[a:b].tolist() if ok else None for a, b, ok in zip(ends, ends[1:], there))
+
+
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in pieces of about ``SLICE_BYTES``, at least a row each."""
+    for batch in batches:
+        rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def ids_and_exact(automaton: PieceAutomaton, decoder: PieceDecoder, column: pa.Array) -> pa.Array:
+    """The ids of each text, and whether they decode to exactly that text, NULL taken as empty."""
+    texts = column.to_pylist()
+    ids = packed_ids(automaton, texts)
+    exact = [decoder.decode(i) == (t or "") for i, t in zip(id_lists(ids), texts)]
+    return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
 
 def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
@@ -213,7 +231,7 @@ def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     @arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = shared.value.automaton
-        for texts in batches:
+        for texts in slices(batches):
             yield packed_ids(automaton, texts.to_pylist())
 
     return ids(text)
@@ -226,7 +244,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     @arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(shared.value)
-        for arrays in batches:
+        for arrays in slices(batches):
             yield pa.array(map(decoder.decode, id_lists(arrays)), pa.string())
 
     return texts(ids)
@@ -246,11 +264,8 @@ def encoded_and_back(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id
     @arrow_udf("struct<ids: array<int>, exact: boolean>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton, decoder = shared.value.automaton, PieceDecoder(shared.value)
-        for batch in batches:
-            texts = batch.to_pylist()
-            ids = packed_ids(automaton, texts)
-            exact = [decoder.decode(i) == (t or "") for i, t in zip(id_lists(ids), texts)]
-            yield pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
+        for texts in slices(batches):
+            yield ids_and_exact(automaton, decoder, texts)
 
     found = docs.select(F.col(f"`{key}`"), there_and_back(F.col(f"`{text}`")).alias("_found"))
     return found.select(f"`{key}`", F.col("_found.ids").alias("token_ids"), F.size("_found.ids").alias("n_tokens"), F.col("_found.exact").alias("exact"))

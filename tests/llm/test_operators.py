@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -256,6 +258,24 @@ def test_pieces_round_trip(spark, odd, none, vocabulary):
     assert pieces.encoded(none, vocabulary).count() == pieces.encoded_and_back(none, vocabulary).count() == 0
 
 
+def test_large_batches_become_python_objects_a_slice_at_a_time(vocabulary, monkeypatch):
+    ids = pa.array([list(range(1000, 3000))] * 500, pa.list_(pa.int32()))
+    tracemalloc.start()
+    assert all(len(i) == 2000 for i in pieces.id_lists(ids))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < ids.nbytes / 4
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 64)
+    texts = pa.array(["the end", None, "", "é 漢" * 40, "▁ a  b "] * 20)
+    cut = list(pieces.slices(iter([texts, texts[:0]])))
+    assert len(cut) > 20 and pa.concat_arrays(cut).equals(texts)
+    automaton, decoder = pieces.PieceAutomaton(vocabulary), pieces.PieceDecoder(vocabulary)
+    found = pa.concat_arrays([pieces.ids_and_exact(automaton, decoder, t) for t in cut])
+    assert found.to_pylist() == [{"ids": automaton.encode(t), "exact": True} for t in texts.to_pylist()]
+    lists = [i for part in pieces.slices(iter([found.field("ids")])) for i in pieces.id_lists(part)]
+    assert lists == found.field("ids").to_pylist()
+
+
 def test_pieces_have_the_best_score(vocabulary):
     automaton = pieces.PieceAutomaton(vocabulary)
     score = {i: s for i, s in vocabulary.pieces.values()}
