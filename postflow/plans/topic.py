@@ -14,7 +14,7 @@ from postflow.session import store, table_path, work_dir
 from postflow.sinks.objects import write_objects
 from postflow.sinks.tables import append_table
 from postflow.sinks.topic import write_topic
-from postflow.sources.landing import read_objects
+from postflow.sources.landing import read_objects, spread_objects
 from postflow.sources.tables import read_table
 from postflow.sources.topic import from_offsets, log_end, read_topic
 
@@ -107,7 +107,7 @@ def archive_objects(messages: DataFrame, positions: DataFrame, first: int, path:
         return named.withColumn("body", F.lit(None).cast("string"))
     write_objects(numbered, path, first, count)
     append_table(S.next_positions(numbered, ARCHIVER), commits)
-    return named.join(read_objects(spark, path).select("object_key", "body"), "object_key")
+    return read_objects(spark, path, named=spread_objects(named, "object_key", count)).drop("last_modified")
 
 
 def archive_named_objects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ and in parallel. If the job fails, the objects of all its tasks are deleted agai
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import Row, StructType
 
+from postflow.sources.landing import open_store, spread_objects
+
 PREFIX = "api_data/"
 SUFFIX = ".json"
 
@@ -37,14 +38,8 @@ class ObjectWriter(DataSourceWriter):
     def __init__(self, path: str, first: int, end: int):
         self.path, self.first, self.end = path, first, end
 
-    def store(self) -> fs.FileSystem:
-        """The folder as a file system of its own, by its address (local, HDFS, S3 or GCS)."""
-        local = re.sub("^file:/+", "/", self.path)
-        system, base = fs.FileSystem.from_uri(local)
-        return fs.SubTreeFileSystem(base, system)
-
     def write(self, rows: Iterator[Row]) -> Written:
-        store, count = self.store(), 0
+        store, count = open_store(self.path), 0
         store.create_dir(PREFIX, recursive=True)
         for row in rows:
             if not self.first <= row.number < self.end:
@@ -56,7 +51,7 @@ class ObjectWriter(DataSourceWriter):
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         """Delete what any task wrote, lost ones included: all objects with this run's numbers."""
-        store = self.store()
+        store = open_store(self.path)
         for number in range(self.first, self.end):
             if store.get_file_info(object_name(number)).type == fs.FileType.File:
                 store.delete_file(object_name(number))
@@ -79,5 +74,5 @@ def write_objects(numbered: DataFrame, path: str, first: int, count: int) -> Non
     """Write each row's ``body`` as the object with its ``number``; the numbers are ``first`` and the ``count - 1`` after it."""
     spark = numbered.sparkSession
     spark.dataSource.register(NamedObjects)
-    rows = numbered.select("number", "body")
+    rows = spread_objects(numbered.select("number", "body"), "number", count)
     rows.write.format("named-objects").mode("append").option("first", first).option("end", first + count).save(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postflow.plans import comparisons, history, ingest, paths, streams, topic
 from postflow.schema import BROKER_SCHEMA
+from postflow.sources import landing
 from postflow.sources.landing import read_objects
 from postflow.sources.tables import read_table
 from postflow.streaming import jobs as J
@@ -76,6 +77,19 @@ def test_a_failed_archive_leaves_nothing_and_a_second_run_writes_nothing(spark,
     assert read_objects(spark, landing).count() == 30 and spark.read.parquet(commits).count() == 3
 
 
+def test_archived_objects_are_read_by_name_without_a_listing(spark, tmp_path, monkeypatch):
+    rows = [(None, f"é {i}\n".encode() * (i % 7), "t", i % 3, i // 3, dt.datetime(2026, 1, 1), 0) for i in range(60)]
+    messages = spark.createDataFrame(rows, BROKER_SCHEMA)
+    none = spark.createDataFrame([], "topic string, partition int, start long")
+    monkeypatch.setattr(landing, "HELD_BYTES", 50)
+    monkeypatch.setattr(landing, "TASK_OBJECTS", 7)
+    found = topic.archive_objects(messages, none, 0, f"{tmp_path}/landing", f"{tmp_path}/commits")
+    assert not any("/api_data/" in f for f in found.inputFiles()) and found.rdd.getNumPartitions() == 9
+    named = read_objects(spark, f"{tmp_path}/landing", named=found.select("object_key"))
+    assert rows_of(named.filter("body <> ''")) == rows_of(read_objects(spark, f"{tmp_path}/landing")) and named.count() == 60
+    assert {(r.partition, r.offset): r.body for r in found.collect()} == {(r[3], r[4]): r[1].decode() for r in rows}
+
+
 def quoted(text):
     """A JSON document whose numbers are kept as written."""
     return json.loads(text, parse_constant=brute._reject_constants, parse_float=lambda s: Written(s), parse_int=lambda s: Written(s))
