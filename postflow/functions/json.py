path_parity: tell JSON objects apart without listing their fields

Symptom: Reading archived payloads took most of the CPU time of path_parity and archive_then_refresh.
Evidence: For every payload the full schema of the parsed object was built twice only to see that it is an object, the parsed array was searched three times, and the search for rewritten numbers tried two patterns at each character.
Fix: A value is an object if it casts to a struct without fields; the parsed array is read once; both number patterns share one start. Results stay the same for all landing queries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 779 -> 743 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.38 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3686 -> 2490 s, shuffle 16.28 -> 16.28 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 26.24 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 796 -> 645 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.38 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -52,4 +52,5 @@ def quoted_numbers(text: Column) -> Column:
 
 def has_rewritten_numbers(text: Column) -> Column:
     """Whether JSON text may hold a number that a parser gives back in other digits: a fraction, an exponent, or a very long one."""
-    return text.rlike(r"[:\[,]\s*-(?:0|[0-9]*[.eE])|[:\[,]\s*-?(?:[0-9]+[.eE]|[0-9]{19})")
+    # One start for all forms, so that the search rules out most places of a text by a single character.
+    return text.rlike(r"[:\[,]\s*+(?:-(?:0|[0-9]*+[.eE]|[0-9]{19})|[0-9]++[.eE]|[0-9]{19})")

@@ -204,16 +204,12 @@ def json_candidates(text: Column) -> Column:
     """
 
     def with_value(v: Column) -> Column:
-        return let(
-            value_kind(v),
-            lambda kind: F.when(kind == "object", F.array(v)).when(kind == "array", F.try_variant_get(v, "$", "array<variant>")),
-        )
+        return F.when(is_object(v), F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
 
-    def only_value(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
-        return F.when(whole & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+    def only_value(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == "end"), F.get(parts, F.lit(0)))
 
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    marked = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
     return F.coalesce(let(let(marked, only_value), with_value), _candidates_with_repeated_keys(text))
 
 
@@ -261,8 +257,8 @@ def json_candidates_as_written(text: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when a VARIANT value is a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when a VARIANT value is a JSON object: only an object casts to a struct, and one without fields reads none of it."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def yields_object(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from postflow.functions.json import has_rewritten_numbers
 from postflow.functions.numbers import exact_count, lenient_int
 from postflow.operators import cleaning as C
 from postflow.operators import messages as M
@@ -160,3 +161,27 @@ def test_encode_round_trip(spark):
 
     parsed = json.loads(enc)
     assert list(parsed) == cols and parsed["title"] is None and parsed["category"] == rows[0][0]
+
+
+# Made-up texts and the JSON objects in them.
+OBJECTS = {
+    '{"a": 1}': ['{"a":1}'], ' {"a": {"b": [1]}}\n': ['{"a":{"b":[1]}}'], "{}": ["{}"], '[{"a": 1}, 2, null, "{}", [{"b": 1}], {}]': ['{"a":1}', "{}"],
+    "[]": [], '"{}"': [], "1": [], "null": [], "": [], None: [], "x": [],
+    '{"a": 1}, 2': [], '{"a": 1}, "end"': [], '{"a": 1} {"a": 2}': [], '{"a": 1} x': [], '{"a": 1': [],
+}
+
+
+def test_objects_of_json_texts(spark):
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(OBJECTS)], "id int, text string")
+    found = M.json_objects(df, F.col("text"), ("id",)).select("id", "element", F.to_json("obj").alias("obj"))
+    # Telling objects from other values takes no list of all their fields.
+    assert "schemaOfVariant" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = [[r.obj for r in sorted(found.collect()) if r.id == i] for i in range(len(OBJECTS))]
+    assert got == list(OBJECTS.values())
+
+
+def test_numbers_that_parsing_rewrites(spark):
+    rewritten = ["[1.5]", "[-1.5]", '{"a": 1e3}', "[-0]", "[2, -0.5]", "[-.5]", "[1234567890123456789]", "[ -1234567890123456789]", '{"a":\n10.0}', '["a,1.0"]']
+    kept = ["[]", "[0]", "[12]", "[-12]", '{"a": "1.5"}', '{"a": 7, "b": "-1"}', "[123456789012345678]", "[-123456789012345678]", "1.5", ""]
+    df = spark.createDataFrame([(t,) for t in rewritten + kept], "text string")
+    assert [r.text for r in df.filter(has_rewritten_numbers(F.col("text"))).collect()] == rewritten
