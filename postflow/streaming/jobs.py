@@ -29,7 +29,9 @@ def topic_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | N
 
 def stream_records(messages: DataFrame) -> DataFrame:
     """Decoded stream records with their message's position and create time."""
-    recs = with_records(messages).select("timestamp", "partition", "offset", F.posexplode("records").alias("element", "r"))
+    # Not the bare column: Spark would first filter on it, and for that parse every payload again.
+    records = F.coalesce("records", F.array())
+    recs = with_records(messages).select("timestamp", "partition", "offset", F.posexplode(records).alias("element", "r"))
     return recs.select("timestamp", "partition", "offset", "element", *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
 
 

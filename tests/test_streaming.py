@@ -113,3 +113,13 @@ def test_upserted_table_has_one_row_per_key_after_every_batch(spark, tmp_path):
         assert sorted(map(tuple, read_buckets(spark, root).collect())) == sorted(seen.items())
     # The folders of three keys, and the last one that was replaced.
     assert len(glob.glob(f"{root}/data/*/_bucket=*")) == 4
+
+
+def test_payloads_are_decoded_once(spark, tmp_path):
+    # Made-up payloads: a post, two in an array, a record without values, the same post again, and six without records.
+    payloads = [post(1), b"[" + post(2) + b"," + post(3) + b"]", b"[null]", post(1), None, b"", b"[]", b"[1]", b"null", b"{broken"]
+    publish(spark, f"{tmp_path}/topic", [(0, i, i, p) for i, p in enumerate(payloads)])
+    records = J.stream_records(spark.read.parquet(f"{tmp_path}/topic"))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    got = [(r["offset"], r["element"], r["index"], r["title"]) for r in records.orderBy("offset", "element").collect()]
+    assert got == [(0, 0, 1, "t"), (1, 0, 2, "t"), (1, 1, 3, "t"), (2, 0, None, None), (3, 0, 1, "t")]
