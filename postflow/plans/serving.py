archive_then_refresh: write the refreshed rows once instead of twice

Symptom: archive_then_refresh stored the new serving rows, then read them all again only to copy them into the serving table.
Evidence: 1,152,349 rows were read for 420,000 messages and 124,305 posts, and each post was written twice.
Fix: The rows go straight into the next version of the serving table. Readers see that version only after the preview has read it, so a failed preview still leaves the previous version in place. batch_refresh works the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 481 -> 357 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.63 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1950 -> 1429 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 22.89 -> 21.76 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 433 -> 522 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.63 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -98,10 +98,8 @@ def replace_serving(spark: SparkSession, sf_dir: str, new_rows: DataFrame) -> Da
     """Preview ``new_rows``, replace the whole serving table with them, and read it back with a query."""
     serving = work_dir(spark, "serving")
     write_version(_serving(spark, sf_dir), serving)
-    # Stored first, so that bad rows are seen before they replace good ones and cleaning runs once.
-    cleaned, _ = store(new_rows, "refreshed")
-    preview(cleaned, 20)
-    write_snapshot(cleaned, serving)
+    # The preview reads the stored rows, so cleaning runs once, and bad rows are seen before they replace good ones.
+    write_snapshot(new_rows, serving, check=lambda rows: preview(rows, 20))
     read_latest(spark, serving).createOrReplaceTempView("serving_after_refresh")
     return spark.sql(f"SELECT {', '.join(f'`{c}`' for c in BATCH_LAYOUT)} FROM serving_after_refresh")
 

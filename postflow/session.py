@@ -38,13 +38,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 _OWN: set[str] = set()
 
 
-def store(df: DataFrame, name: str, compression: str = "snappy") -> tuple[DataFrame, str]:
+def store(df: DataFrame, name: str, compression: str = "snappy", draft: str | None = None) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh folder in the shared job folder; return the table read from there, and its path.
 
-    The table outlives the executors that made it, and its plan starts anew.
+    The table outlives the executors that made it, and its plan starts anew. ``draft``
+    is the path of another new folder to write to, without the ``_SUCCESS`` file that marks finished tables.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    path = draft or work_dir(df.sparkSession, name)
+    writer = df.write.option("compression", compression)
+    if draft:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path)
     own(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 

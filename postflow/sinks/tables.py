@@ -10,11 +10,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postflow.session import store
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -46,11 +48,20 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
 
 
-def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; returns the version number."""
+def write_version(df: DataFrame, root: str, check: Callable[[DataFrame], object] | None = None) -> int:
+    """Write ``df`` as the next version of the table at ``root``; returns the version number.
+
+    ``check`` gets the stored rows before readers do. If it raises, the table stays at its previous version.
+    """
     versions = list_versions(df.sparkSession, root, committed=False)
     version = (versions[-1] + 1) if versions else 1
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={version}")
+    path = f"{root.rstrip('/')}/v={version}"
+    if check is None:
+        df.write.mode("errorifexists").parquet(path)
+        return version
+    check(store(df, "version", draft=path)[0])
+    fs, mark = _fs(df.sparkSession, f"{path}/_SUCCESS")
+    fs.create(mark).close()
     return version
 
 
@@ -69,11 +80,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column]
     return df.filter(cond).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def write_snapshot(df: DataFrame, root: str, key: Sequence[str] | None = None, order_by: Sequence[Column] | None = None) -> int:
-    """Replace the whole table with ``df``; with a key, rows sharing it collapse to the latest by ``order_by``."""
+def write_snapshot(
+    df: DataFrame, root: str, key: Sequence[str] | None = None, order_by: Sequence[Column] | None = None, check: Callable[[DataFrame], object] | None = None
+) -> int:
+    """Replace the whole table with ``df``; with a key, rows sharing it collapse to the latest by ``order_by``.
+
+    ``check`` gets the new rows before they replace the old ones (see :func:`write_version`).
+    """
     if key:
         df = latest_per_key(df, key, order_by or [])
-    return write_version(df, root)
+    return write_version(df, root, check)
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -7,10 +7,13 @@ import hashlib
 import json
 import math
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from postflow.plans import cleaning, ingest, landing, messages, serving, source, streams, topic
+from postflow.sinks.tables import read_latest, write_snapshot
 from tests import brute
 from tests.compare import spark_rows
 
@@ -45,6 +48,33 @@ def test_batch_refresh_and_upsert(spark, folder):
     assert rows_of(serving.serving_upsert(spark, folder)) == Counter(kept) + Counter(new.values())
 
 
+def test_a_refresh_writes_its_rows_once(spark, folder, tmp_path, monkeypatch):
+    for module in ("postflow.plans.serving", "postflow.session"):
+        monkeypatch.setattr(f"{module}.work_dir", lambda _, name: f"{tmp_path}/{name}")
+    refreshed = serving.batch_refresh(spark, folder).count()
+    written = sum(pq.read_metadata(f).num_rows for f in Path(tmp_path).rglob("*.parquet"))
+    assert written == len(brute.table(folder, "pin_serving")) + refreshed
+
+
+def test_new_rows_are_checked_before_they_replace_old_ones(spark, tmp_path):
+    root, seen = f"{tmp_path}/t", []
+
+    def check(rows):
+        seen.append(sorted(r.id for r in rows.collect()))
+        assert [r.id for r in read_latest(spark, root).collect()] == [0]
+        if len(seen) == 1:
+            raise ValueError("bad rows")
+
+    write_snapshot(spark.range(1), root)
+    with pytest.raises(ValueError, match="bad rows"):
+        write_snapshot(spark.range(5, 7), root, check=check)
+    assert [r.id for r in read_latest(spark, root).collect()] == [0]
+    write_snapshot(spark.range(2, 4), root, check=check)
+    assert seen == [[5, 6], [2, 3]] and sorted(r.id for r in read_latest(spark, root).collect()) == [2, 3]
+    write_snapshot(spark.range(0), root, check=lambda rows: None)
+    assert read_latest(spark, root).isEmpty()
+
+
 def test_cast_integers(spark, folder):
     want = Counter((r["partition"], r["offset"], r["element"], r["index"], brute.lenient(r["downloaded"])) for r in brute.flatten(folder))
     assert rows_of(cleaning.cast_integers(spark, folder)) == want
